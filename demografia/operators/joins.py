@@ -1,0 +1,24 @@
+"""Joining a large table to a small lookup of checked size."""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup broadcast to every executor. A lookup row here is a code and
+# a few numbers (well under 100 bytes), so this bounds a broadcast to a few MB.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``small`` for broadcast when it has at most ``max_rows`` rows.
+
+    The lookup is persisted and counted first, so the size is a measured
+    fact rather than an estimate, and the join reuses the persisted rows.
+    Beyond the bound the lookup is returned unmarked and the join shuffles
+    both sides on the key (adaptive execution still splits skewed keys).
+    """
+    persisted = small.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = persisted.limit(max_rows + 1).count()
+    return F.broadcast(persisted) if rows <= max_rows else persisted
