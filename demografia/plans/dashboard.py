@@ -12,8 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from demografia.functions.calendar import DEFAULT_AS_OF
+from demografia.operators import households, migration, overview, structure
 from demografia.operators import population as pop
-from demografia.plans.inputs import axis, selected_period, typed
+from demografia.plans.inputs import axis, cleaned, selected_period, typed
+from demografia.session import dataset_folder
 
 
 def _period(spark, source_dir, year, half) -> tuple[int, int]:
@@ -60,3 +62,116 @@ def approx_people_per_bairro_job(spark: SparkSession, source_dir: str) -> DataFr
 def approx_age_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate age quartiles per bairro."""
     return pop.approx_age_quantiles(typed(spark, source_dir))
+
+
+# --- Selected half-year window -------------------------------------------
+
+
+def demographic_overview_job(
+    spark: SparkSession, source_dir: str, year: int | None = None, half: int = 1
+) -> DataFrame:
+    """The six headline figures of the selected half-year."""
+    y, h = _period(spark, source_dir, year, half)
+    return overview.demographic_overview(typed(spark, source_dir), y, h)
+
+
+def key_metrics_job(
+    spark: SparkSession, source_dir: str, year: int | None = None, half: int = 1
+) -> DataFrame:
+    """Four headline figures in long form with the largest marked."""
+    y, h = _period(spark, source_dir, year, half)
+    return overview.key_metrics(overview.demographic_overview(typed(spark, source_dir), y, h))
+
+
+def household_population_job(
+    spark: SparkSession, source_dir: str, year: int | None = None, half: int = 1
+) -> DataFrame:
+    """Episodes with a known person per household in the window."""
+    y, h = _period(spark, source_dir, year, half)
+    return households.household_population(typed(spark, source_dir), y, h)
+
+
+def household_sizes_job(
+    spark: SparkSession, source_dir: str, year: int | None = None, half: int = 1
+) -> DataFrame:
+    """Distinct people per household in the window."""
+    y, h = _period(spark, source_dir, year, half)
+    return households.household_sizes(typed(spark, source_dir), y, h)
+
+
+def episode_household_size_job(
+    spark: SparkSession, source_dir: str, year: int | None = None, half: int = 1
+) -> DataFrame:
+    """Every episode with its household's size in the window."""
+    y, h = _period(spark, source_dir, year, half)
+    eps = typed(spark, source_dir)
+    return households.episode_household_size(eps, households.household_sizes(eps, y, h))
+
+
+def top_households_job(
+    spark: SparkSession, source_dir: str, year: int | None = None, half: int = 1, k: int = 10
+) -> DataFrame:
+    """The k largest households of the window."""
+    y, h = _period(spark, source_dir, year, half)
+    return households.top_households(households.household_sizes(typed(spark, source_dir), y, h), k)
+
+
+def household_size_distribution_job(
+    spark: SparkSession, source_dir: str, year: int | None = None, half: int = 1
+) -> DataFrame:
+    """Number of households of each size in the window."""
+    y, h = _period(spark, source_dir, year, half)
+    return households.household_size_distribution(
+        households.household_sizes(typed(spark, source_dir), y, h)
+    )
+
+
+def sex_distribution_job(
+    spark: SparkSession, source_dir: str, year: int | None = None, half: int = 1
+) -> DataFrame:
+    """Episodes per sex in the window with shares, for the pie chart."""
+    y, h = _period(spark, source_dir, year, half)
+    return structure.sex_distribution(typed(spark, source_dir), y, h)
+
+
+def population_pyramid_job(
+    spark: SparkSession, source_dir: str, year: int | None = None, half: int = 1
+) -> DataFrame:
+    """Episodes by five-year band and sex in the window."""
+    y, h = _period(spark, source_dir, year, half)
+    return structure.population_pyramid(typed(spark, source_dir), y, h)
+
+
+def migration_trend_job(
+    spark: SparkSession, source_dir: str, through_year: int | None = None
+) -> DataFrame:
+    """Yearly migration flows up to the selected year."""
+    y = through_year if through_year is not None else selected_period(spark, source_dir)[0]
+    return migration.migration_trend(typed(spark, source_dir), y)
+
+
+# --- All-time views -----------------------------------------------------
+
+
+def overview_all_periods_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The overview of every selectable year and half, written as a table
+    (replaced on rerun) and read back."""
+    table = overview.overview_all_periods(typed(spark, source_dir), axis(spark, source_dir))
+    path = dataset_folder(spark, source_dir, "overview_all_periods")
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).orderBy("year", "half")
+
+
+def annual_flows_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly in- and out-migration in long form, over all time."""
+    return migration.annual_flows(typed(spark, source_dir))
+
+
+def events_dated_by_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Births, migrations and deaths by the calendar year of the event."""
+    return migration.events_dated_by_year(typed(spark, source_dir))
+
+
+def population_by_location_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Episodes per repaired coordinate pair, for the map."""
+    return migration.population_by_location(cleaned(spark, source_dir))
