@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demografia.operators import cleaning, persons, profiling, structure, survival
+from pyspark.sql.types import StructField, StructType
+
+from demografia.operators import cleaning, persons, profiling, structure, survival, updates
 from demografia.plans.inputs import cleaned, raw_episodes, typed
 from demografia.session import dataset_folder
-from pyspark.sql.types import StructField, StructType
+from demografia.sources.tables import read_episode_updates
 
 
 def clean_episodes_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -83,3 +85,18 @@ def person_timelines_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def overlapping_residence_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of a person's episodes that overlap in time."""
     return persons.overlapping_residence(typed(spark, source_dir))
+
+
+def apply_episode_updates_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge visit updates into the cleaned episodes; write the current
+    table and the rejected updates (both replaced on rerun) and return the
+    current table. Rerunning with the same updates gives the same table."""
+    eps = typed(spark, source_dir)
+    checked = updates.checked_updates(read_episode_updates(spark, source_dir), eps)
+    current = updates.apply_winners(eps, updates.winning_updates(checked))
+    current_path = dataset_folder(spark, source_dir, "current_episodes")
+    current.write.mode("overwrite").parquet(current_path)
+    updates.rejected_updates(checked).write.mode("overwrite").parquet(
+        dataset_folder(spark, source_dir, "rejected_updates")
+    )
+    return spark.read.schema(current.schema).parquet(current_path)
