@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from demografia.models import boosted, death, evaluation, features
 from demografia.operators.households import household_sizes
 from demografia.plans.inputs import cleaned, selected_period, typed
-from demografia.session import dataset_folder
+from demografia.session import dataset_folder, path_exists
 from demografia.sources.tables import read_person_forms
 
 
@@ -25,10 +25,7 @@ def _model_path(spark: SparkSession, source_dir: str, name: str) -> str:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_complete"))
+    return path_exists(spark, f"{path}/_complete")
 
 
 def _mark_complete(spark: SparkSession, path: str) -> None:
