@@ -10,6 +10,7 @@ otherwise.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,11 +95,13 @@ def imputation_statistics_job(
     spark: SparkSession, source_dir: str, year: int | None = None, half: int = 1
 ) -> DataFrame:
     """Fill values learnt by each model's preprocessing."""
-    clean = cleaned(spark, source_dir)
+    clean = cleaned(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    y = selected_period(spark, source_dir)[0] if year is None else year
+    death_rows = death.death_model_rows(clean, household_sizes(clean, y, half))
     fitted = {
         "age": boosted.fit_statistics(boosted.age_model_rows(clean)),
         "birth": boosted.fit_statistics(boosted.birth_model_rows(clean)),
-        "death": death.fit_statistics(_death_rows(spark, source_dir, year, half)),
+        "death": death.fit_statistics(death_rows),
     }
     return features.statistics_frame(spark, fitted)
 
