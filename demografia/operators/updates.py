@@ -91,28 +91,28 @@ def rejected_updates(checked: DataFrame) -> DataFrame:
     )
 
 
-def apply_winners(episodes: DataFrame, winners: DataFrame) -> DataFrame:
+def apply_winners(episodes: DataFrame, winners: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Overlay winning updates on the episodes: voids remove the episode,
-    reopens clear the end, closes set it. Columns: ``CURRENT_COLUMNS``."""
-    joined = episodes.join(winners, "episode_id", "left").filter(
+    reopens clear the end, closes set it.
+
+    Keeps ``columns`` of the episodes (default: those of ``CURRENT_COLUMNS``)
+    with ``end_date`` and ``end_type`` replaced, plus ``last_update_id``.
+    """
+    keep = columns or [c for c in CURRENT_COLUMNS if c != "last_update_id"]
+    joined = episodes.select(*keep).join(winners, "episode_id", "left").filter(
         F.col("change").isNull() | (F.col("change") != "void")
     )
     change = F.col("change")
-    return joined.select(
-        "episode_id",
-        "perm_id",
-        "household",
-        "bairro",
-        "start_date",
-        "start_type",
-        F.when(change == "close", F.col("new_end_date"))
+    replaced = {
+        "end_date": F.when(change == "close", F.col("new_end_date"))
         .when(change == "reopen", F.lit(None).cast("date"))
-        .otherwise(F.col("end_date"))
-        .alias("end_date"),
-        F.when(change == "close", F.col("new_end_type"))
+        .otherwise(F.col("end_date")),
+        "end_type": F.when(change == "close", F.col("new_end_type"))
         .when(change == "reopen", F.lit(None).cast("string"))
-        .otherwise(F.col("end_type"))
-        .alias("end_type"),
+        .otherwise(F.col("end_type")),
+    }
+    return joined.select(
+        *[replaced[c].alias(c) if c in replaced else F.col(c) for c in keep],
         F.col("update_id").alias("last_update_id"),
     )
 

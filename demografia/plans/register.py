@@ -93,7 +93,7 @@ def apply_episode_updates_job(spark: SparkSession, source_dir: str) -> DataFrame
     current table. Rerunning with the same updates gives the same table."""
     eps = typed(spark, source_dir)
     checked = updates.checked_updates(read_episode_updates(spark, source_dir), eps)
-    current = updates.apply_winners(eps, updates.winning_updates(checked))
+    current = updates.apply_winners(eps, updates.winning_updates(checked), updates.CURRENT_COLUMNS[:-1])
     current_path = dataset_folder(spark, source_dir, "current_episodes")
     current.write.mode("overwrite").parquet(current_path)
     updates.rejected_updates(checked).write.mode("overwrite").parquet(
