@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from demografia.models import forecast
+from demografia.models import death, features, forecast
 from demografia.operators import (
     cleaning,
     households,
@@ -18,8 +18,10 @@ from demografia.operators import (
     survival,
     updates,
 )
-from demografia.plans import dashboard, forecasting, register
+from demografia.plans import dashboard, forecasting, modelling, register, streams
 from demografia.plans import survival as survival_jobs
+from demografia.streaming import episodes as episode_streams
+from demografia.streaming import monitoring
 from tests.oracle import assert_same, duckdb_connection
 
 CASES = [
@@ -64,6 +66,14 @@ CASES = [
     (forecasting.bairro_forecast_recursive_job, forecast.BAIRRO_FORECAST_RECURSIVE_SQL),
     (forecasting.forecast_actual_vs_predicted_job, forecast.FORECAST_ACTUAL_VS_PREDICTED_SQL),
     (forecasting.forecast_metrics_job, forecast.FORECAST_METRICS_SQL),
+    (modelling.episode_split_job, features.EPISODE_SPLIT_SQL),
+    (modelling.imputation_statistics_job, features.IMPUTATION_STATISTICS_SQL),
+    (modelling.death_feature_matrix_job, death.DEATH_FEATURE_MATRIX_SQL),
+    (streams.stream_parse_episodes_job, episode_streams.PARSED_EPISODES_SQL),
+    (streams.stream_population_by_year_job, population.POPULATION_BY_YEAR_SQL),
+    (streams.stream_apply_updates_job, updates.APPLY_EPISODE_UPDATES_SQL),
+    (streams.late_record_counts_job, monitoring.LATE_RECORD_COUNTS_SQL),
+    (streams.update_round_counts_job, monitoring.UPDATE_ROUND_COUNTS_SQL),
 ]
 
 # Regression outputs are compared to 4 places, everything else to 6.
@@ -82,16 +92,47 @@ def test_query_matches_duckdb(spark, data_dir, folder, job, sql):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_location_counts_match_duckdb(spark, data_dir, folder):
     """Filled coordinates are bairro means, whose last bits depend on the
-    summation order; compare the counts per coordinate rounded to 6 places."""
+    summation order; compare every episode's coordinates within 1e-9."""
     source = f"{data_dir}/{folder}"
 
-    def merged(rows):
-        out = {}
-        for lat, lon, n in rows:
-            key = (round(lat, 6), round(lon, 6))
-            out[key] = out.get(key, 0) + n
-        return out
+    def expanded(rows):
+        return sorted((lat, lon) for lat, lon, n in rows for _ in range(n))
 
-    got = merged(dashboard.population_by_location_job(spark, source).collect())
-    expected = merged(duckdb_connection(source).sql(migration.POPULATION_BY_LOCATION_SQL).fetchall())
-    assert got == expected
+    got = expanded(dashboard.population_by_location_job(spark, source).collect())
+    expected = expanded(duckdb_connection(source).sql(migration.POPULATION_BY_LOCATION_SQL).fetchall())
+    assert len(got) == len(expected)
+    assert all(abs(a[0] - b[0]) < 1e-9 and abs(a[1] - b[1]) < 1e-9 for a, b in zip(got, expected))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_approximate_counts_are_close_to_exact(spark, data_dir, folder):
+    source = f"{data_dir}/{folder}"
+    con = duckdb_connection(source)
+    exact = dict(con.sql(population.POPULATION_BY_YEAR_SQL).fetchall())
+    approx = dict((r.year, r.total_population) for r in dashboard.approx_population_by_year_job(spark, source).collect())
+    assert approx.keys() == exact.keys()
+    for year, n in exact.items():
+        assert abs(approx[year] - n) <= 0.05 * n
+    people = {r[0]: (r[1], r[2]) for r in con.sql(population.APPROX_PEOPLE_PER_BAIRRO_EXACT_SQL).fetchall()}
+    for r in dashboard.approx_people_per_bairro_job(spark, source).collect():
+        episodes, n = people[r.bairro]
+        assert r.episodes == episodes and abs(r.people - n) <= 0.05 * n
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_approximate_quartiles_are_within_one_percent_of_rank(spark, data_dir, folder):
+    source = f"{data_dir}/{folder}"
+    ages = {}
+    for bairro, age in duckdb_connection(source).sql(
+        cleaning.over_clean_episodes("SELECT bairro, age FROM clean_episodes WHERE bairro IS NOT NULL AND age IS NOT NULL")
+    ).fetchall():
+        ages.setdefault(bairro, []).append(age)
+    for r in dashboard.approx_age_quantiles_job(spark, source).collect():
+        values = sorted(ages[r.bairro])
+        n = len(values)
+        assert r.n == n and r.q25 <= r.q50 <= r.q75
+        for q, v in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
+            lo = values.index(v)
+            hi = n - 1 - values[::-1].index(v)
+            target = q * n
+            assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
