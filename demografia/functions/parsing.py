@@ -54,5 +54,6 @@ def parse_number(c: Column | str) -> Column:
     """Parse decimal text to a double; junk, ``NaN``, comma decimals and
     values overflowing to infinity become null."""
     c = _col(c)
-    value = F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(_INFINITY), value)
+    value = c.try_cast("double")
+    # The pattern is tested once; only the cheap cast repeats.
+    return F.when(c.rlike(NUMBER_PATTERN), F.when(F.abs(value) < F.lit(_INFINITY), value))

@@ -63,23 +63,32 @@ def clip(c: Column, lo: float, hi: float) -> Column:
 def deduplicate_episodes(raw: DataFrame) -> DataFrame:
     """One row per ``episode_id``. Copies are identical, so any one is kept.
 
-    This shuffles on ``episode_id``, which is unique up to copies and so
-    never skewed; column pruning keeps the shuffle as narrow as the query.
+    The rows are hash-partitioned on ``episode_id`` first (unique up to
+    copies, so never skewed) and de-duplicated after the shuffle: copies are
+    rare, so a map-side partial de-duplication would sort every row to remove
+    almost none. Column pruning keeps the shuffle as narrow as the query, and
+    later joins on ``episode_id`` reuse the partitioning.
     """
-    return raw.dropDuplicates(["episode_id"])
+    return raw.repartition("episode_id").dropDuplicates(["episode_id"])
 
 
 def with_reject_reason(episodes: DataFrame) -> DataFrame:
-    """Add parsed ``start_d``/``end_d`` and ``reject_reason`` (null = kept)."""
-    start_d = parse_iso_date("start_date")
-    end_d = parse_iso_date("end_date")
+    """Add parsed ``start_d``/``end_d`` and ``reject_reason`` (null = kept).
+
+    The dates are parsed in their own projection and the reason refers to
+    the parsed columns, so each text is parsed once per row.
+    """
+    parsed = episodes.withColumns(
+        {"start_d": parse_iso_date("start_date"), "end_d": parse_iso_date("end_date")}
+    )
+    start_d, end_d = F.col("start_d"), F.col("end_d")
     reason = (
         F.when(is_blank("start_date"), F.lit("start_missing"))
         .when(start_d.isNull(), F.lit("start_invalid"))
         .when(F.col("end_date").isNotNull() & end_d.isNull(), F.lit("end_invalid"))
         .when(end_d < start_d, F.lit("end_before_start"))
     )
-    return episodes.withColumns({"start_d": start_d, "end_d": end_d, "reject_reason": reason})
+    return parsed.withColumn("reject_reason", reason)
 
 
 def quarantine_episodes(raw: DataFrame) -> DataFrame:
@@ -104,13 +113,11 @@ def type_episode_rows(rows: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFr
     and streaming frames alike. Keeps ``recorded_at``.
     """
     checked = with_reject_reason(rows).filter(F.col("reject_reason").isNull())
-    dob = parse_iso_date("dob")
-    days = age_days(dob, as_of)
-    return checked.select(
+    parsed = checked.select(
         "episode_id",
         "perm_id",
         "sex",
-        dob.alias("dob"),
+        parse_iso_date("dob").alias("dob"),
         "household",
         F.substring("household", 1, BAIRRO_WIDTH).alias("bairro"),
         parse_number("latitude").alias("latitude"),
@@ -119,9 +126,14 @@ def type_episode_rows(rows: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFr
         "start_type",
         F.col("end_d").alias("end_date"),
         "end_type",
+        "recorded_at",
+    )
+    days = age_days(F.col("dob"), as_of)
+    return parsed.select(
+        *[c for c in parsed.columns if c != "recorded_at"],
         days.alias("age_days"),
         age_years(days).alias("age"),
-        F.year("start_d").alias("year"),
+        F.year("start_date").alias("year"),
         "recorded_at",
     )
 
