@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from demografia.functions.calendar import DEFAULT_AS_OF
-from demografia.operators import households, migration, overview, structure
+from demografia.operators import households, migration, overview, rates, structure
 from demografia.operators import population as pop
 from demografia.plans.inputs import axis, cleaned, selected_period, typed
 from demografia.session import dataset_folder
@@ -175,3 +175,16 @@ def events_dated_by_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def population_by_location_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Episodes per repaired coordinate pair, for the map."""
     return migration.population_by_location(cleaned(spark, source_dir))
+
+
+# --- Rates ----------------------------------------------------------------
+
+
+def crude_rates_by_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Births, deaths and migrations per 1,000 mid-year residents."""
+    return rates.crude_rates_by_year(typed(spark, source_dir), axis(spark, source_dir))
+
+
+def person_years_by_age_band_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Person-time and deaths by calendar year and five-year age band."""
+    return rates.person_years_by_age_band(typed(spark, source_dir))
