@@ -90,7 +90,11 @@ def late_record_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def update_round_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Updates per visit round and change, maintained as a stream."""
     folder = _folder(spark, source_dir, "update_round_counts")
-    known = read_episode_export(spark, source_dir).select("episode_id").distinct()
+    # Known ids are stored once per run so micro-batches join a table
+    # instead of re-reading the export.
+    ids = read_episode_export(spark, source_dir).select("episode_id").distinct()
+    ids.write.mode("overwrite").parquet(f"{folder}/known_ids")
+    known = spark.read.schema(ids.schema).parquet(f"{folder}/known_ids")
     query = monitoring.update_counts_stream(
         spark, table_path(source_dir, "episode_updates"), known, f"{folder}/counts", f"{folder}/checkpoint"
     )
