@@ -26,10 +26,12 @@ def _model_path(spark: SparkSession, source_dir: str, name: str) -> str:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """True when a model under ``path`` was completely written."""
     return path_exists(spark, f"{path}/_complete")
 
 
-def _mark_complete(spark: SparkSession, path: str) -> None:
+def mark_model_complete(spark: SparkSession, path: str) -> None:
+    """Mark a model folder as completely written (readers wait for it)."""
     spark.createDataFrame([(1,)], "done int").coalesce(1).write.mode("overwrite").json(f"{path}/_complete")
 
 
@@ -43,7 +45,7 @@ def train_boosted(spark: SparkSession, source_dir: str, kind: str):
     fitted, data = boosted.fit_boosted(kind, _boosted_rows(spark, source_dir, kind))
     path = _model_path(spark, source_dir, kind)
     boosted.save(fitted, spark, path)
-    _mark_complete(spark, path)
+    mark_model_complete(spark, path)
     return fitted, data
 
 
@@ -69,7 +71,7 @@ def train_death(spark: SparkSession, source_dir: str, year: int | None = None, h
     model, data, fitted = death.fit_death_model(_death_rows(spark, source_dir, year, half))
     path = _model_path(spark, source_dir, "death")
     death.save(model, fitted, spark, path)
-    _mark_complete(spark, path)
+    mark_model_complete(spark, path)
     return model, data
 
 

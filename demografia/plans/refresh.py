@@ -37,7 +37,7 @@ from demografia.operators import (
     survival,
     updates,
 )
-from demografia.plans.modelling import _mark_complete
+from demografia.plans.modelling import mark_model_complete
 from demografia.plans.register import read_clean_table
 from demografia.session import dataset_folder
 from demografia.sources.tables import read_episode_export, read_episode_updates
@@ -112,13 +112,13 @@ def refresh_dashboard(
             fitted, data = boosted.fit_boosted(kind, rows)
             path = dataset_folder(spark, source_dir, "models", kind)
             boosted.save(fitted, spark, path)
-            _mark_complete(spark, path)
+            mark_model_complete(spark, path)
             write(f"{kind}_model_summary", boosted.training_summary(spark, fitted, data))
             data.unpersist()
         model, data, fitted_lr = death.fit_death_model(death.death_model_rows(current, sizes))
         path = dataset_folder(spark, source_dir, "models", "death")
         death.save(model, fitted_lr, spark, path)
-        _mark_complete(spark, path)
+        mark_model_complete(spark, path)
         write("death_model_coefficients", death.coefficients_frame(spark, model))
         data.unpersist()
 
