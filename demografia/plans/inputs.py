@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demografia.operators.cleaning import clean_episodes, type_episode_rows, typed_episodes
 from demografia.operators.population import census_axis
-from demografia.sources.tables import read_episode_export
+from demografia.session import path_version
+from demografia.sources.tables import read_episode_export, table_path
 
 
 def raw_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -23,10 +24,23 @@ def cleaned(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_episodes(raw_episodes(spark, source_dir))
 
 
+# Year axes already computed in this application, keyed by export version.
+_AXES: dict[tuple, list[int]] = {}
+
+
 def axis(spark: SparkSession, source_dir: str) -> list[int]:
     """The year axis, read from accepted rows without de-duplication
-    (copies cannot change a set of years), so no shuffle of the episodes."""
-    return census_axis(type_episode_rows(raw_episodes(spark, source_dir)))
+    (copies cannot change a set of years), so no shuffle of the episodes.
+
+    The axis is remembered for the export's current version (modification
+    time, size and file count), so jobs of one application scan for it once
+    and a changed export is read again.
+    """
+    path = table_path(source_dir, "residency_episodes")
+    key = (spark.sparkContext.applicationId, path, path_version(spark, path))
+    if key not in _AXES:
+        _AXES[key] = census_axis(type_episode_rows(raw_episodes(spark, source_dir)))
+    return list(_AXES[key])
 
 
 def selected_period(spark: SparkSession, source_dir: str) -> tuple[int, int]:

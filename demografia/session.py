@@ -91,3 +91,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path)
+
+
+def path_version(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """(latest modification time, total bytes, file count) of a file or of
+    every file under a directory: changes whenever the data does."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(hadoop_path)
+    if not status.isDirectory():
+        return status.getModificationTime(), status.getLen(), 1
+    latest = total = count = 0
+    files = fs.listFiles(hadoop_path, True)
+    while files.hasNext():
+        f = files.next()
+        latest = max(latest, f.getModificationTime())
+        total += f.getLen()
+        count += 1
+    return latest, total, count
