@@ -57,7 +57,7 @@ def refresh_dashboard(
         path = dataset_folder(spark, source_dir, "dashboard", name)
         writer = df.write.mode("overwrite")
         if partition_by:
-            writer = writer.partitionBy(partition_by)
+            writer = df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by)
         writer.parquet(path)
         stored = spark.read.schema(df.schema).parquet(path) if not partition_by else None
         if stored is None:

@@ -21,7 +21,10 @@ def clean_episodes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     table = cleaning.clean_episodes(raw_episodes(spark, source_dir))
     path = dataset_folder(spark, source_dir, "clean_episodes")
-    table.write.mode("overwrite").partitionBy("year").parquet(path)
+    # Rebalancing on the partition column gives each year folder a few
+    # well-sized files; adaptive execution splits a hot year (the baseline
+    # enumeration) over several writers.
+    table.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(path)
     return read_clean_table(spark, path, table.schema)
 
 
