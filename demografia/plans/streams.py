@@ -38,7 +38,7 @@ def stream_parse_episodes_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 def stream_population_by_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep the mid-year population series current as episodes arrive."""
-    base = _folder(spark, source_dir, "population_by_year")
+    base = _folder(spark, source_dir, "population_series")
     query = episode_streams.population_series_stream(
         spark,
         table_path(source_dir, "residency_episodes"),
