@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql.types import StructField, StructType
@@ -95,7 +96,10 @@ def apply_episode_updates_job(spark: SparkSession, source_dir: str) -> DataFrame
     table and the rejected updates (both replaced on rerun) and return the
     current table. Rerunning with the same updates gives the same table."""
     eps = typed(spark, source_dir)
-    checked = updates.checked_updates(read_episode_updates(spark, source_dir), eps)
+    # Both written tables derive from the checked updates: computed once.
+    checked = updates.checked_updates(read_episode_updates(spark, source_dir), eps).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     current = updates.apply_winners(eps, updates.winning_updates(checked), updates.CURRENT_COLUMNS[:-1])
     current_path = dataset_folder(spark, source_dir, "current_episodes")
     current.write.mode("overwrite").parquet(current_path)
