@@ -1,0 +1,31 @@
+"""The size-checked broadcast: same join result on both sides of the bound,
+and a broadcast only within it."""
+
+from __future__ import annotations
+
+from demografia.operators.joins import broadcast_if_small
+
+
+def test_join_result_does_not_depend_on_the_bound(spark):
+    big = spark.range(0, 1000).selectExpr("id", "CAST(id % 7 AS STRING) AS code")
+    lookup = spark.createDataFrame([(str(i), i * 10) for i in range(7)], "code string, value long")
+    small_side = broadcast_if_small(lookup, max_rows=100)
+    shuffled_side = broadcast_if_small(lookup, max_rows=3)
+    a = sorted(big.join(small_side, "code", "left").collect())
+    b = sorted(big.join(shuffled_side, "code", "left").collect())
+    assert a == b and len(a) == 1000
+
+
+def test_only_a_lookup_within_the_bound_is_marked(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        big = spark.range(0, 100).selectExpr("id", "CAST(id % 5 AS STRING) AS code")
+        lookup = spark.createDataFrame([(str(i), i) for i in range(5)], "code string, value long")
+        marked = big.join(broadcast_if_small(lookup, max_rows=10), "code")
+        unmarked = big.join(broadcast_if_small(lookup, max_rows=2), "code")
+        assert "BroadcastHashJoin" in marked._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in unmarked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024))
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
