@@ -79,7 +79,8 @@ def count_neighbours(docs: DataFrame, classes: dict[bytes, int]) -> np.ndarray:
         .mapInPandas(pairs, "pair long, count long")
         .groupBy("pair")
         .agg(F.sum("count").alias("count"))
-        .toPandas()
+        .toArrow()
+        .to_pandas()
         .sort_values("pair")
     )
     counts = np.zeros(size * size)
@@ -144,7 +145,8 @@ def train(docs: DataFrame) -> tuple[DataFrame, int, int, ScoreTables]:
         counts.filter(F.octet_length("word") <= FREQUENT_BYTES)
         .orderBy(F.desc("count"), "word")
         .limit(FREQUENT)
-        .toPandas()
+        .toArrow()
+        .to_pandas()
     )
     number = {word.encode("utf-8", "surrogatepass"): i for i, word in enumerate(top["word"])}
     classes = {word: i + 1 for word, i in number.items() if i < CLASSES - 1}
