@@ -17,8 +17,9 @@ SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
-# Pieces whose ids a worker remembers, and the longest of them.
-KNOWN_PIECES = 400_000
+# Pieces whose ids a worker remembers (the first ones it meets, so the frequent
+# ones are among them), and the longest of them.
+KNOWN_PIECES = 200_000
 KNOWN_LENGTH = 40
 
 
@@ -30,8 +31,9 @@ class ByteBpe(dict):
     ``ranks`` is the text of a rank file: a base64 token and its id per line.
     Merging pairs by rank gives the one sequence of tokens in which all
     neighbours are compatible, meaning that merging the two alone would give
-    the same two. So a piece is encoded from left to right by the longest token
-    that fits the one before, going back where none does. A position that was
+    the same two. Often the longest token at each place already gives it. Else
+    a piece is encoded from left to right by the longest token that fits the
+    one before, going back where none does. A position that was
     left once is never right, so every position is tried once.
     """
 
@@ -44,10 +46,11 @@ class ByteBpe(dict):
         self.automaton = ahocorasick.Automaton()
         for token, number in self.ids.items():
             self.tokens[number] = token
-            self.automaton.add_word(token.decode("latin-1"), number)
+            self.automaton.add_word(token.decode("latin-1"), (len(token) - 1, number))
         self.automaton.make_automaton()
+        self.sizes = [len(token) for token in self.tokens]
         self.split = regex.compile(SPLIT)
-        self.fits = lru_cache(1 << 20)(self._fits)
+        self.fits = lru_cache(1 << 18)(self._fits)
         self.shorter = cache(self._shorter)
 
     def merge(self, data: bytes) -> list[int]:
@@ -73,22 +76,26 @@ class ByteBpe(dict):
     def encode_piece(self, data: bytes) -> list[int]:
         if data in self.ids:
             return [self.ids[data]]
+        text = data.decode("latin-1")
+        path = [token for _, (_, token) in self.automaton.iter_long(text)]
+        if all(map(self.fits, path, path[1:])):
+            return path
         longest: list[int | None] = [None] * (len(data) + 1)
-        for end, token in self.automaton.iter(data.decode("latin-1")):
-            longest[end + 1 - len(self.tokens[token])] = token
-        path: list[int] = []
+        for end, (back, token) in self.automaton.iter(text):
+            longest[end - back] = token
+        path, sizes, fits = [], self.sizes, self.fits
         left = bytearray(len(data) + 1)
         at, token = 0, longest[0]
         while at < len(data):
             while token is not None:
-                end = at + len(self.tokens[token])
-                if not left[end] and (not path or self.fits(path[-1], token)):
+                end = at + sizes[token]
+                if not left[end] and (not path or fits(path[-1], token)):
                     break
                 token = self.shorter(token)
             if token is None:
                 left[at] = 1
                 token = path.pop()
-                at -= len(self.tokens[token])
+                at -= sizes[token]
                 token = self.shorter(token)
             else:
                 path.append(token)
@@ -98,9 +105,7 @@ class ByteBpe(dict):
 
     def __missing__(self, piece: str) -> bytes:
         ids = np.array(self.encode_piece(piece.encode("utf-8")), dtype="<u4").tobytes()
-        if len(piece) <= KNOWN_LENGTH:
-            if len(self) >= KNOWN_PIECES:
-                self.clear()
+        if len(piece) <= KNOWN_LENGTH and len(self) < KNOWN_PIECES:
             self[piece] = ids
         return ids
 
