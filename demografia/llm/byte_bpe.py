@@ -144,11 +144,15 @@ def encoded(text: Column, ranks: bytes) -> Column:
 
 
 def decoded(ids: Column, ranks: bytes) -> Column:
-    """UTF-8 bytes of the text that the packed ids stand for."""
+    """UTF-8 bytes of the text that the packed ids stand for; none for null ids.
+
+    The default for nulls also keeps Spark from chaining this function to the
+    one that made the ids, which would then run once more for it.
+    """
 
     @F.pandas_udf("binary")
     def decode(packed: pd.Series) -> pd.Series:
         bpe = vocabulary(ranks)
         return pd.Series([bpe.decode(x) for x in packed], dtype=object)
 
-    return decode(ids)
+    return decode(F.coalesce(ids, F.lit(b"")))
