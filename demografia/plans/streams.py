@@ -95,8 +95,9 @@ def update_round_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     ids = read_episode_export(spark, source_dir).select("episode_id").distinct()
     ids.write.mode("overwrite").parquet(f"{folder}/known_ids")
     known = spark.read.schema(ids.schema).parquet(f"{folder}/known_ids")
-    query = monitoring.update_counts_stream(
+    for query in monitoring.update_counts_stream(
         spark, table_path(source_dir, "episode_updates"), known, f"{folder}/counts", f"{folder}/checkpoint"
-    )
-    query.awaitTermination()
-    return spark.read.parquet(f"{folder}/counts").orderBy("round_no", "change")
+    ):
+        query.awaitTermination()
+    counts = monitoring.read_update_counts(spark, f"{folder}/counts", known)
+    return counts.orderBy("round_no", "change")

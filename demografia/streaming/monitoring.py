@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from demografia.operators.cleaning import TYPED_EPISODES_SQL, type_episode_rows
+from demografia.sources.tables import EPISODE_UPDATE_SCHEMA
 from demografia.streaming.sources import episode_export_stream, episode_update_stream
+from demografia.streaming.updates import unknown_episode_updates
 
 ON_TIME_DAYS = 30
 LATE_DAYS = 365
@@ -36,19 +38,35 @@ def capture_delay_counts(episodes: DataFrame) -> DataFrame:
     )
 
 
-def update_counts(updates: DataFrame, known_ids: DataFrame) -> DataFrame:
-    """Distinct updates per visit round and trimmed change, with those
-    naming unknown episodes and those received more than 30 days after the
-    visit. Columns: round_no, change, updates, unknown_episode, arrived_late."""
-    known = known_ids.select("episode_id", F.lit(True).alias("known"))
+def update_counts(updates: DataFrame) -> DataFrame:
+    """Distinct updates per visit round and trimmed change, with those received
+    more than 30 days after the visit. Columns: round_no, change, updates,
+    arrived_late."""
     late = F.col("received_at") > F.date_add("visit_date", UPDATE_LATE_DAYS).cast("timestamp_ntz")
-    return (
-        updates.join(known, "episode_id", "left")
+    return updates.groupBy("round_no", F.trim(F.col("change")).alias("change")).agg(
+        F.count(F.lit(1)).alias("updates"), F.count_if(late).alias("arrived_late")
+    )
+
+
+def read_update_counts(spark: SparkSession, out: str, known_ids: DataFrame) -> DataFrame:
+    """The counts written so far, and how many updates name an episode that is
+    still unknown. Columns: round_no, change, updates, unknown_episode,
+    arrived_late."""
+    waiting = spark.read.schema(EPISODE_UPDATE_SCHEMA).parquet(f"{out}_waiting")
+    unknown = (
+        unknown_episode_updates(waiting.dropDuplicates(["update_id"]), known_ids)
         .groupBy("round_no", F.trim(F.col("change")).alias("change"))
-        .agg(
-            F.count(F.lit(1)).alias("updates"),
-            F.count_if(F.col("known").isNull()).alias("unknown_episode"),
-            F.count_if(late).alias("arrived_late"),
+        .agg(F.count(F.lit(1)).alias("unknown"))
+    )
+    return (
+        spark.read.parquet(out)
+        .join(unknown, ["round_no", "change"], "left")
+        .select(
+            "round_no",
+            "change",
+            "updates",
+            F.coalesce("unknown", F.lit(0)).cast("bigint").alias("unknown_episode"),
+            "arrived_late",
         )
     )
 
@@ -79,9 +97,21 @@ def capture_delay_stream(
 def update_counts_stream(
     spark: SparkSession, source: str, known_ids: DataFrame, out: str, checkpoint: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
-) -> StreamingQuery:
-    stream = episode_update_stream(spark, source, max_files_per_trigger).dropDuplicates(["update_id"])
-    return _complete(update_counts(stream, known_ids), "update_counts", out, checkpoint, available_now)
+) -> list[StreamingQuery]:
+    """Start the counting query and the one that keeps updates of unknown
+    episodes, which ``read_update_counts`` looks up again."""
+    arriving = episode_update_stream(spark, source, max_files_per_trigger)
+    counts = update_counts(arriving.dropDuplicates(["update_id"]))
+    waiting = (
+        unknown_episode_updates(arriving, known_ids)
+        .writeStream.queryName("unknown_episode_updates")
+        .format("parquet")
+        .option("path", f"{out}_waiting")
+        .option("checkpointLocation", f"{checkpoint}_waiting")
+        .trigger(**({"availableNow": True} if available_now else {"processingTime": "1 minute"}))
+        .start()
+    )
+    return [_complete(counts, "update_counts", out, checkpoint, available_now), waiting]
 
 
 # ---------------------------------------------------------------------------

@@ -7,9 +7,12 @@ earlier round never overrides a later round. Each batch's changed winners
 are upserted by ``episode_id`` into a winners log (one folder per batch,
 replaced if the batch is replayed); the current table overlays the latest
 winner per episode on the base episodes when read (merge-on-read), so a
-batch rewrites only the rows it changed. Rejected updates, including those
-naming unknown episodes, go to their own table through an exactly-once
-file sink.
+batch rewrites only the rows it changed. Rejected updates go to their own
+table through an exactly-once file sink.
+
+An update may arrive before its episode. Updates naming an unknown episode
+are therefore also kept whole, and checked again against the register of the
+day whenever the current table is read.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from demografia.operators.updates import apply_winners, checked_updates, rejected_updates, winning_updates
+from demografia.sources.tables import EPISODE_UPDATE_SCHEMA
 from demografia.streaming.sources import episode_update_stream
 
 WINNER_SCHEMA = (
@@ -27,6 +31,17 @@ WINNER_SCHEMA = (
 )
 
 
+def waiting_path(winners_path: str) -> str:
+    """Folder of the updates whose episode was unknown when they arrived."""
+    return f"{winners_path}_waiting"
+
+
+def unknown_episode_updates(updates: DataFrame, episodes: DataFrame) -> DataFrame:
+    """Updates naming no episode of ``episodes``, with all their columns."""
+    known = episodes.select("episode_id", F.lit(True).alias("known"))
+    return updates.join(known, "episode_id", "left").filter("known is null").select(*updates.columns)
+
+
 def apply_updates_stream(
     spark: SparkSession,
     source: str,
@@ -37,9 +52,10 @@ def apply_updates_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> list[StreamingQuery]:
-    """Start the winner-state query and the rejected-update query."""
+    """Start the queries of winners, rejected updates and waiting updates."""
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
-    checked = checked_updates(episode_update_stream(spark, source, max_files_per_trigger), base_episodes)
+    arriving = episode_update_stream(spark, source, max_files_per_trigger)
+    checked = checked_updates(arriving, base_episodes)
 
     ranked = checked.filter(F.col("reject_reason").isNull()).groupBy("episode_id").agg(
         F.max(
@@ -70,10 +86,24 @@ def apply_updates_stream(
         .trigger(**trigger)
         .start()
     )
-    return [winners_query, rejects_query]
+    waiting_query = (
+        unknown_episode_updates(arriving, base_episodes)
+        .writeStream.queryName("waiting_updates")
+        .format("parquet")
+        .option("path", waiting_path(winners_path))
+        .option("checkpointLocation", f"{checkpoint}/waiting")
+        .outputMode("append")
+        .trigger(**trigger)
+        .start()
+    )
+    return [winners_query, rejects_query, waiting_query]
 
 
 def current_episodes(spark: SparkSession, base_episodes: DataFrame, winners_path: str) -> DataFrame:
-    """Base episodes overlaid with the latest winner per episode."""
+    """Base episodes overlaid with the latest winner per episode, counting
+    waiting updates whose episode is known by now."""
     log = spark.read.schema(WINNER_SCHEMA).parquet(winners_path).drop("batch_id")
-    return apply_winners(base_episodes, winning_updates(log.withColumn("reject_reason", F.lit(None))))
+    waiting = spark.read.schema(EPISODE_UPDATE_SCHEMA).parquet(waiting_path(winners_path))
+    found = checked_updates(waiting, base_episodes).filter("reject_reason is null")
+    usable = log.unionByName(found.select(*log.columns))
+    return apply_winners(base_episodes, winning_updates(usable.withColumn("reject_reason", F.lit(None))))

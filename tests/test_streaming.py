@@ -108,3 +108,32 @@ def test_monitors_match_batch(spark, data_dir, scratch_dir):
     expected = sorted(tuple(r) for r in monitoring.capture_delay_counts(raw.dropDuplicates(["episode_id"])).collect())
     assert got == expected
     assert all(r[1] + r[2] + r[3] == r[4] for r in got)
+
+
+def test_updates_may_arrive_before_their_episodes(spark, data_dir, scratch_dir):
+    source = f"{data_dir}/sf0.001"
+    base = cleaning.typed_episodes(read_episode_export(spark, source)).select(
+        *[c for c in updates.CURRENT_COLUMNS if c != "last_update_id"]
+    )
+    ups = read_episode_updates(spark, source)
+    files = _split_into_files(ups, scratch_dir, 4, "update_id")
+    inbox = f"{scratch_dir}/inbox"
+    for register, chunk in ((base.filter("episode_id % 2 = 0"), files[:3]), (base, files[3:])):
+        _land(chunk, inbox)
+        folder = f"{scratch_dir}/winners"
+        for q in [
+            *update_streams.apply_updates_stream(
+                spark, inbox, register, folder, f"{scratch_dir}/rejects", f"{scratch_dir}/cp"
+            ),
+            *monitoring.update_counts_stream(
+                spark, inbox, register, f"{scratch_dir}/counts", f"{scratch_dir}/cp_counts"
+            ),
+        ]:
+            q.awaitTermination()
+    got = update_streams.current_episodes(spark, base, folder)
+    assert normalised(got.collect()) == normalised(updates.apply_episode_updates(base, ups).collect())
+    counts = monitoring.read_update_counts(spark, f"{scratch_dir}/counts", base).collect()
+    distinct = ups.dropDuplicates(["update_id"])
+    assert sum(r.updates for r in counts) == distinct.count()
+    unknown = distinct.join(base, "episode_id", "left_anti").count()
+    assert sum(r.unknown_episode for r in counts) == unknown
