@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from demografia.functions.calendar import DEFAULT_AS_OF, age_days, age_years
 from demografia.functions.parsing import is_blank, parse_iso_date, parse_number
-from demografia.operators.joins import broadcast_if_small
+from demografia.session import stored
 
 # Output columns of the cleaned episode table, in order.
 CLEAN_COLUMNS = [
@@ -169,12 +169,12 @@ def coordinate_means(typed: DataFrame) -> DataFrame:
 def repair_coordinates(typed: DataFrame) -> DataFrame:
     """Fill and clip coordinates with the bairro means (see module notes).
 
-    The means table has one row per bairro; it is broadcast after a size
-    check, so the episode side is never shuffled for this join.
+    The typed episodes are read twice, for the means and for the rows, so they
+    are stored first. The means are stored too, so that Spark knows their size
+    and need not shuffle the episodes for this join.
     """
-    means = broadcast_if_small(
-        coordinate_means(typed).select("bairro", "mean_latitude", "mean_longitude")
-    )
+    typed = stored(typed)
+    means = stored(coordinate_means(typed).select("bairro", "mean_latitude", "mean_longitude"))
     joined = typed.join(means, "bairro", "left")
     lon_clipped = clip(F.col("longitude"), -180.0, 180.0)
     return joined.withColumns(

@@ -28,8 +28,6 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from demografia.functions.calendar import census_day, half_window, overlaps_window, resident_on
 from demografia.operators.cleaning import over_clean_episodes
 
-# Largest possible axis: one entry per four-digit year.
-MAX_AXIS_YEARS = 10_000
 # Relative standard deviation asked of HyperLogLog++ for approximate counts.
 APPROX_RSD = 0.01
 # Rank accuracy asked of the quantile sketch (relative error 1 / accuracy).
@@ -39,9 +37,7 @@ QUANTILE_ACCURACY = 10_000
 def census_axis(episodes: DataFrame) -> list[int]:
     """Sorted distinct start years. Copies do not change the set, so callers
     may pass accepted rows that are not yet de-duplicated."""
-    years = episodes.select("year").distinct().limit(MAX_AXIS_YEARS + 1).collect()
-    if len(years) > MAX_AXIS_YEARS:
-        raise ValueError("more distinct start years than four-digit years allow")
+    years = episodes.select("year").distinct().collect()
     return sorted(r["year"] for r in years if r["year"] is not None)
 
 

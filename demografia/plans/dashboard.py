@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from demografia.functions.calendar import DEFAULT_AS_OF
 from demografia.operators import households, migration, overview, rates, structure
 from demografia.operators import population as pop
-from demografia.plans.inputs import axis, cleaned, selected_period, typed
+from demografia.plans.inputs import accepted, axis, cleaned, in_window, selected_period, typed
 from demografia.session import dataset_folder
 
 
@@ -26,24 +26,24 @@ def _period(spark, source_dir, year, half) -> tuple[int, int]:
 
 def population_by_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline series: distinct people resident on 1 July of every start year."""
-    return pop.population_by_year(typed(spark, source_dir), axis(spark, source_dir))
+    return pop.population_by_year(accepted(spark, source_dir), axis(spark, source_dir))
 
 
 def approx_population_by_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The headline series with approximate distinct counts (very large registers)."""
-    return pop.approx_population_by_year(typed(spark, source_dir), axis(spark, source_dir))
+    return pop.approx_population_by_year(accepted(spark, source_dir), axis(spark, source_dir))
 
 
 def bairro_population_by_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The headline series broken down by bairro."""
-    return pop.bairro_population_by_year(typed(spark, source_dir), axis(spark, source_dir))
+    return pop.bairro_population_by_year(accepted(spark, source_dir), axis(spark, source_dir))
 
 
 def population_on_date_job(
     spark: SparkSession, source_dir: str, day: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Distinct people resident on one date (default 2020-07-01)."""
-    return pop.population_on_date(typed(spark, source_dir), day)
+    return pop.population_on_date(accepted(spark, source_dir), day)
 
 
 def window_population_job(
@@ -51,7 +51,7 @@ def window_population_job(
 ) -> DataFrame:
     """Episodes and distinct people touching a half-year window."""
     y, h = _period(spark, source_dir, year, half)
-    return pop.window_population(typed(spark, source_dir), y, h)
+    return pop.window_population(in_window(spark, source_dir, y, h), y, h)
 
 
 def approx_people_per_bairro_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def demographic_overview_job(
 ) -> DataFrame:
     """The six headline figures of the selected half-year."""
     y, h = _period(spark, source_dir, year, half)
-    return overview.demographic_overview(typed(spark, source_dir), y, h)
+    return overview.demographic_overview(in_window(spark, source_dir, y, h), y, h)
 
 
 def key_metrics_job(
@@ -80,7 +80,7 @@ def key_metrics_job(
 ) -> DataFrame:
     """Four headline figures in long form with the largest marked."""
     y, h = _period(spark, source_dir, year, half)
-    return overview.key_metrics(overview.demographic_overview(typed(spark, source_dir), y, h))
+    return overview.key_metrics(overview.demographic_overview(in_window(spark, source_dir, y, h), y, h))
 
 
 def household_population_job(
@@ -88,7 +88,7 @@ def household_population_job(
 ) -> DataFrame:
     """Episodes with a known person per household in the window."""
     y, h = _period(spark, source_dir, year, half)
-    return households.household_population(typed(spark, source_dir), y, h)
+    return households.household_population(in_window(spark, source_dir, y, h), y, h)
 
 
 def household_sizes_job(
@@ -96,7 +96,7 @@ def household_sizes_job(
 ) -> DataFrame:
     """Distinct people per household in the window."""
     y, h = _period(spark, source_dir, year, half)
-    return households.household_sizes(typed(spark, source_dir), y, h)
+    return households.household_sizes(accepted(spark, source_dir), y, h)
 
 
 def episode_household_size_job(
@@ -113,7 +113,7 @@ def top_households_job(
 ) -> DataFrame:
     """The k largest households of the window."""
     y, h = _period(spark, source_dir, year, half)
-    return households.top_households(households.household_sizes(typed(spark, source_dir), y, h), k)
+    return households.top_households(households.household_sizes(accepted(spark, source_dir), y, h), k)
 
 
 def household_size_distribution_job(
@@ -122,7 +122,7 @@ def household_size_distribution_job(
     """Number of households of each size in the window."""
     y, h = _period(spark, source_dir, year, half)
     return households.household_size_distribution(
-        households.household_sizes(typed(spark, source_dir), y, h)
+        households.household_sizes(accepted(spark, source_dir), y, h)
     )
 
 
@@ -131,7 +131,7 @@ def sex_distribution_job(
 ) -> DataFrame:
     """Episodes per sex in the window with shares, for the pie chart."""
     y, h = _period(spark, source_dir, year, half)
-    return structure.sex_distribution(typed(spark, source_dir), y, h)
+    return structure.sex_distribution(in_window(spark, source_dir, y, h), y, h)
 
 
 def population_pyramid_job(
@@ -139,7 +139,7 @@ def population_pyramid_job(
 ) -> DataFrame:
     """Episodes by five-year band and sex in the window."""
     y, h = _period(spark, source_dir, year, half)
-    return structure.population_pyramid(typed(spark, source_dir), y, h)
+    return structure.population_pyramid(in_window(spark, source_dir, y, h), y, h)
 
 
 def migration_trend_job(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demografia.models import forecast
 from demografia.plans.inputs import typed
+from demografia.session import stored
 
 
 def _table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def last_observation_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def population_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five-year forecast with the lag held at the last observation."""
-    table = _table(spark, source_dir).persist()
+    table = stored(_table(spark, source_dir))
     model = forecast.fit_population_trend(table)
     lag = forecast.last_observation(table).first()["population"]
     return forecast.population_forecast(spark, model, int(lag))
@@ -44,17 +45,17 @@ def population_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bairro_forecast_recursive_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-bairro forecast feeding each year's prediction into the next."""
-    table = _table(spark, source_dir).persist()
+    table = stored(_table(spark, source_dir))
     return forecast.bairro_forecast_recursive(forecast.fit_population_trend(table), table)
 
 
 def forecast_actual_vs_predicted_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Held-out rows beside their predictions."""
-    table = _table(spark, source_dir).persist()
+    table = stored(_table(spark, source_dir))
     return forecast.forecast_actual_vs_predicted(forecast.fit_population_trend(table), table)
 
 
 def forecast_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Held-out error of the trend."""
-    table = _table(spark, source_dir).persist()
+    table = stored(_table(spark, source_dir))
     return forecast.forecast_metrics(forecast.fit_population_trend(table), table)

@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demografia.operators.cleaning import clean_episodes, type_episode_rows, typed_episodes
-from demografia.operators.population import census_axis
+from demografia.operators.cleaning import (
+    clean_episodes,
+    deduplicate_episodes,
+    type_episode_rows,
+    typed_episodes,
+)
+from demografia.operators.population import census_axis, overlapping
 from demografia.session import path_version
 from demografia.sources.tables import read_episode_export, table_path
 
@@ -20,6 +25,18 @@ def typed(spark: SparkSession, source_dir: str) -> DataFrame:
     return typed_episodes(raw_episodes(spark, source_dir))
 
 
+def accepted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed episodes with re-delivered copies still in: for counts of distinct
+    people, which copies do not change. Nothing is shuffled."""
+    return type_episode_rows(raw_episodes(spark, source_dir))
+
+
+def in_window(spark: SparkSession, source_dir: str, year: int, half: int) -> DataFrame:
+    """Typed episodes touching a half-year window, one row each. Copies agree
+    on the window, so only episodes inside it are shuffled."""
+    return deduplicate_episodes(overlapping(accepted(spark, source_dir), year, half))
+
+
 def cleaned(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_episodes(raw_episodes(spark, source_dir))
 

@@ -1,38 +1,58 @@
 """Jobs that fit, evaluate, persist and apply the dashboard's models.
 
-Training jobs fit and persist a model with its preprocessing under the
-export's folder in the shared storage. Evaluation and scoring jobs use the
-persisted model when there is one (as the nightly refresh leaves it) and
-fit one otherwise. The death model uses the household sizes of the
+Training jobs fit a model and save it with its preprocessing, under a folder
+for the export's version and the model's settings. Evaluation and scoring jobs
+load that model, or fit it first when the export has changed. The nightly
+refresh keeps its models elsewhere, as it fits them on the updated episodes.
+The death model uses the household sizes of the dashboard's initial selection
+(first axis year, half 1) unless told otherwise. The death model uses the household sizes of the
 dashboard's initial selection (first axis year, half 1) unless told
 otherwise.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import hashlib
+import time
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demografia.models import boosted, death, evaluation, features
 from demografia.operators.households import household_sizes
 from demografia.plans.inputs import cleaned, selected_period, typed
-from demografia.session import dataset_folder, path_exists
-from demografia.sources.tables import read_person_forms
+from demografia.session import dataset_folder, path_exists, path_version, stored
+from demografia.sources.tables import read_person_forms, table_path
+
+PUBLISHED = "folder string, published_at double"
 
 
-def _model_path(spark: SparkSession, source_dir: str, name: str) -> str:
-    return dataset_folder(spark, source_dir, "models", name)
+def _model_path(spark: SparkSession, source_dir: str, name: str, *settings: object) -> str:
+    """Folder of a model fitted on the export as it is now, with its settings."""
+    export = path_version(spark, table_path(source_dir, "residency_episodes"))
+    key = hashlib.sha1(repr((export, settings)).encode("utf-8")).hexdigest()[:12]
+    return dataset_folder(spark, source_dir, "models", name, key)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """True when a model under ``path`` was completely written."""
-    return path_exists(spark, f"{path}/_complete")
+def publish_model(spark: SparkSession, path: str, save: Callable[[str], None]) -> None:
+    """Save a model in a new folder under ``path``, then list it as complete.
 
+    Readers take the latest one listed, so they never see half a model."""
+    folder = uuid.uuid4().hex
+    save(f"{path}/{folder}")
+    row = spark.createDataFrame([(folder, time.time())], PUBLISHED)
+    row.coalesce(1).write.mode("append").json(f"{path}/published")
 
-def mark_model_complete(spark: SparkSession, path: str) -> None:
-    """Mark a model folder as completely written (readers wait for it)."""
-    spark.createDataFrame([(1,)], "done int").coalesce(1).write.mode("overwrite").json(f"{path}/_complete")
+
+def published_model(spark: SparkSession, path: str) -> str | None:
+    """Folder of the latest complete model under ``path``, if there is one."""
+    if not path_exists(spark, f"{path}/published"):
+        return None
+    listed = spark.read.schema(PUBLISHED).json(f"{path}/published")
+    latest = listed.orderBy(F.desc("published_at")).first()
+    return f"{path}/{latest['folder']}" if latest else None
 
 
 def _boosted_rows(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
@@ -41,23 +61,17 @@ def _boosted_rows(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
 
 
 def train_boosted(spark: SparkSession, source_dir: str, kind: str):
-    """Fit and persist the age or birth model; returns (model, assembled rows)."""
-    fitted, data = boosted.fit_boosted(kind, _boosted_rows(spark, source_dir, kind))
+    """Fit and save the age or birth model; returns (model, assembled rows)."""
     path = _model_path(spark, source_dir, kind)
-    boosted.save(fitted, spark, path)
-    mark_model_complete(spark, path)
+    fitted, data = boosted.fit_boosted(kind, _boosted_rows(spark, source_dir, kind))
+    publish_model(spark, path, lambda folder: boosted.save(fitted, spark, folder))
     return fitted, data
 
 
-def boosted_model(spark: SparkSession, source_dir: str, kind: str):
-    """The persisted age or birth model with its assembled rows, fitting
-    one first when none is persisted."""
-    path = _model_path(spark, source_dir, kind)
-    if not _exists(spark, path):
-        return train_boosted(spark, source_dir, kind)
-    fitted = boosted.load(spark, path)
-    rows = features.with_episode_split(_boosted_rows(spark, source_dir, kind))
-    return fitted, boosted.assemble(fitted.prep, rows, ["episode_id", "label", "is_test"])
+def boosted_model(spark: SparkSession, source_dir: str, kind: str) -> boosted.BoostedModel:
+    """The saved age or birth model of the present export, fitted if missing."""
+    folder = published_model(spark, _model_path(spark, source_dir, kind))
+    return boosted.load(spark, folder) if folder else train_boosted(spark, source_dir, kind)[0]
 
 
 def _death_rows(spark: SparkSession, source_dir: str, year: int | None, half: int) -> DataFrame:
@@ -66,23 +80,31 @@ def _death_rows(spark: SparkSession, source_dir: str, year: int | None, half: in
     return death.death_model_rows(clean, household_sizes(clean, y, half))
 
 
+def _death_path(spark: SparkSession, source_dir: str, year: int | None, half: int) -> str:
+    y = selected_period(spark, source_dir)[0] if year is None else year
+    return _model_path(spark, source_dir, "death", y, half)
+
+
 def train_death(spark: SparkSession, source_dir: str, year: int | None = None, half: int = 1):
-    """Fit and persist the death model; returns (model, prepared rows)."""
+    """Fit and save the death model; returns (model, filled rows)."""
+    path = _death_path(spark, source_dir, year, half)
     model, data, fitted = death.fit_death_model(_death_rows(spark, source_dir, year, half))
-    path = _model_path(spark, source_dir, "death")
-    death.save(model, fitted, spark, path)
-    mark_model_complete(spark, path)
+    publish_model(spark, path, lambda folder: death.save(model, fitted, spark, folder))
     return model, data
 
 
-def death_model(spark: SparkSession, source_dir: str):
-    path = _model_path(spark, source_dir, "death")
-    if not _exists(spark, path):
-        return train_death(spark, source_dir)
-    model = death.load(spark, path)
-    rows = _death_rows(spark, source_dir, None, 1)
-    data = features.with_episode_split(death.prepared(model.prep, rows, ["episode_id", "death_event"]))
-    return model, data
+def death_model(spark: SparkSession, source_dir: str) -> death.DeathModel:
+    """The saved death model of the present export, fitted if missing."""
+    folder = published_model(spark, _death_path(spark, source_dir, None, 1))
+    return death.load(spark, folder) if folder else train_death(spark, source_dir)[0]
+
+
+def _death_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Confusion counts of the death model on the held-out episodes."""
+    model = death_model(spark, source_dir)
+    rows = features.with_episode_split(_death_rows(spark, source_dir, None, 1))
+    data = model.prep.filled(rows, ["episode_id", "death_event", "is_test"])
+    return evaluation.confusion_counts(death.test_predictions(model, data))
 
 
 # --- Registered jobs ------------------------------------------------------
@@ -97,7 +119,7 @@ def imputation_statistics_job(
     spark: SparkSession, source_dir: str, year: int | None = None, half: int = 1
 ) -> DataFrame:
     """Fill values learnt by each model's preprocessing."""
-    clean = cleaned(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = stored(cleaned(spark, source_dir))
     y = selected_period(spark, source_dir)[0] if year is None else year
     death_rows = death.death_model_rows(clean, household_sizes(clean, y, half))
     fitted = {
@@ -122,19 +144,21 @@ def birth_model_train_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def birth_model_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Confusion cells of the birth model with per-class metrics."""
-    fitted, data = boosted_model(spark, source_dir, "birth")
+    fitted = boosted_model(spark, source_dir, "birth")
+    rows = features.with_episode_split(_boosted_rows(spark, source_dir, "birth"))
+    data = fitted.prep.vectors(rows, ["episode_id", "label", "is_test"])
     return evaluation.confusion_report(evaluation.confusion_counts(boosted.test_predictions(fitted, data)))
 
 
 def age_model_score_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted age of every submitted form."""
-    fitted, _ = boosted_model(spark, source_dir, "age")
+    fitted = boosted_model(spark, source_dir, "age")
     return boosted.score_forms(fitted, read_person_forms(spark, source_dir))
 
 
 def birth_model_score_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Birth probability of every submitted form."""
-    fitted, _ = boosted_model(spark, source_dir, "birth")
+    fitted = boosted_model(spark, source_dir, "birth")
     return boosted.score_forms(fitted, read_person_forms(spark, source_dir))
 
 
@@ -152,17 +176,15 @@ def death_model_coefficients_job(spark: SparkSession, source_dir: str) -> DataFr
 
 def death_model_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Classification report of the death model on held-out episodes."""
-    model, data = death_model(spark, source_dir)
-    return evaluation.classification_report(evaluation.confusion_counts(death.test_predictions(model, data)))
+    return evaluation.classification_report(_death_counts(spark, source_dir))
 
 
 def death_confusion_matrix_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Actual versus predicted death on held-out episodes."""
-    model, data = death_model(spark, source_dir)
-    return evaluation.confusion_matrix(evaluation.confusion_counts(death.test_predictions(model, data)))
+    return evaluation.confusion_matrix(_death_counts(spark, source_dir))
 
 
 def death_model_score_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Death probability, prediction and outcome of every submitted form."""
-    model, _ = death_model(spark, source_dir)
+    model = death_model(spark, source_dir)
     return death.score_forms(model, read_person_forms(spark, source_dir))

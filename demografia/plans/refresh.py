@@ -21,7 +21,6 @@ The result lists the written tables with their row counts.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from demografia.models import boosted, death, forecast
@@ -37,9 +36,9 @@ from demografia.operators import (
     survival,
     updates,
 )
-from demografia.plans.modelling import mark_model_complete
+from demografia.plans.modelling import publish_model
 from demografia.plans.register import read_clean_table
-from demografia.session import dataset_folder
+from demografia.session import dataset_folder, stored
 from demografia.sources.tables import read_episode_export, read_episode_updates
 
 
@@ -69,9 +68,9 @@ def refresh_dashboard(
     clean = write("clean_episodes", cleaning.clean_episodes(raw), partition_by="year")
     write("quarantine_episodes", cleaning.quarantine_episodes(raw))
 
-    checked = updates.checked_updates(read_episode_updates(spark, source_dir), clean)
+    checked = stored(updates.checked_updates(read_episode_updates(spark, source_dir), clean))
     current = updates.apply_winners(clean, updates.winning_updates(checked), cleaning.CLEAN_COLUMNS)
-    current = write("current_episodes", current).persist(StorageLevel.MEMORY_AND_DISK)
+    current = write("current_episodes", current)
     write("rejected_updates", updates.rejected_updates(checked))
 
     axis = population.census_axis(current)
@@ -110,17 +109,12 @@ def refresh_dashboard(
     if fit_models:
         for kind, rows in (("age", boosted.age_model_rows(current)), ("birth", boosted.birth_model_rows(current))):
             fitted, data = boosted.fit_boosted(kind, rows)
-            path = dataset_folder(spark, source_dir, "models", kind)
-            boosted.save(fitted, spark, path)
-            mark_model_complete(spark, path)
+            path = dataset_folder(spark, source_dir, "dashboard", "models", kind)
+            publish_model(spark, path, lambda folder: boosted.save(fitted, spark, folder))
             write(f"{kind}_model_summary", boosted.training_summary(spark, fitted, data))
-            data.unpersist()
         model, data, fitted_lr = death.fit_death_model(death.death_model_rows(current, sizes))
-        path = dataset_folder(spark, source_dir, "models", "death")
-        death.save(model, fitted_lr, spark, path)
-        mark_model_complete(spark, path)
+        path = dataset_folder(spark, source_dir, "dashboard", "models", "death")
+        publish_model(spark, path, lambda folder: death.save(model, fitted_lr, spark, folder))
         write("death_model_coefficients", death.coefficients_frame(spark, model))
-        data.unpersist()
 
-    current.unpersist()
     return spark.createDataFrame(written, "table string, rows bigint, path string")

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql.types import StructField, StructType
 
 from demografia.operators import cleaning, persons, profiling, structure, survival, updates
 from demografia.plans.inputs import cleaned, raw_episodes, typed
-from demografia.session import dataset_folder
+from demografia.session import dataset_folder, stored
 from demografia.sources.tables import read_episode_updates
 
 
@@ -97,9 +96,7 @@ def apply_episode_updates_job(spark: SparkSession, source_dir: str) -> DataFrame
     current table. Rerunning with the same updates gives the same table."""
     eps = typed(spark, source_dir)
     # Both written tables derive from the checked updates: computed once.
-    checked = updates.checked_updates(read_episode_updates(spark, source_dir), eps).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    checked = stored(updates.checked_updates(read_episode_updates(spark, source_dir), eps))
     current = updates.apply_winners(eps, updates.winning_updates(checked), updates.CURRENT_COLUMNS[:-1])
     current_path = dataset_folder(spark, source_dir, "current_episodes")
     current.write.mode("overwrite").parquet(current_path)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime join conversion,
 # partition coalescing and skew-join splitting), UTC session time and Arrow
@@ -78,6 +79,20 @@ def dataset_folder(spark: SparkSession, source_dir: str, *parts: str) -> str:
     return "/".join([storage_root(spark), "demografia", tag, *parts])
 
 
+def stored(table: DataFrame) -> DataFrame:
+    """Write ``table`` to a new folder of the shared storage and read it back.
+
+    For tables used more than once: they are computed once, from the data as
+    it is now, survive the loss of an executor, and Spark knows their real size
+    when it chooses how to join them. Unlike a persisted table, it is never
+    found again by a later query with the same plan.
+    """
+    spark = table.sparkSession
+    path = f"{storage_root(spark)}/demografia/stored/{uuid.uuid4().hex}"
+    table.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def path_is_directory(spark: SparkSession, path: str) -> bool:
     """True when ``path`` names a directory on its file system."""
     jvm = spark.sparkContext._jvm

@@ -48,4 +48,4 @@ def test_population_series_is_one_pass(spark, data_dir):
 def test_scans_read_only_needed_columns(spark, data_dir):
     df = dashboard.household_sizes_job(spark, f"{data_dir}/sf0.001")
     plan = _plan(df)
-    assert "ReadSchema: struct<episode_id:bigint,perm_id:string,household:string,start_date:string,end_date:string>" in plan
+    assert "ReadSchema: struct<perm_id:string,household:string,start_date:string,end_date:string>" in plan
