@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demografia.session import storage_root
-
 # Whitespace that separates words: space and the ASCII controls tab to return.
 SPACES = r"\x20\x09-\x0D"
 
@@ -16,18 +12,6 @@ SPACES = r"\x20\x09-\x0D"
 BLOCK_BITS = 12
 
 
-def saved(table: DataFrame) -> DataFrame:
-    """Write ``table`` to the shared folder and read it back.
-
-    Cuts the lineage: later steps read the files, also after an executor is
-    lost, and the table is computed once however often it is used.
-    """
-    spark = table.sparkSession
-    path = f"{storage_root(spark)}/demografia/corpus/{uuid.uuid4().hex}"
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
-
-
 def word_count(text: Column) -> Column:
     """Number of whitespace-separated words; 0 for a null text."""
     marks = F.regexp_replace(text, f"[{SPACES}]*+[^{SPACES}]++", "x")

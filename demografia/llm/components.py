@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demografia.llm.common import saved
+from demografia.session import stored
 
 
 def _hooked(edges: DataFrame, both_ways: bool) -> DataFrame:
@@ -42,7 +42,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     step is an aggregation or a join, so no component has to fit in a task.
     """
     a, b = links.columns
-    edges = saved(
+    edges = stored(
         links.filter(F.col(a) != F.col(b))
         .select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
         .distinct()
@@ -51,5 +51,5 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = None
     while (now := edges.agg(mark).first()[0]) != before:
         before = now
-        edges = saved(_hooked(_hooked(edges, both_ways=True), both_ways=False))
+        edges = stored(_hooked(_hooked(edges, both_ways=True), both_ways=False))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))

@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demografia.llm.common import SPACES, saved
-from demografia.session import storage_root
+from demografia.llm.common import SPACES
+from demografia.session import storage_root, stored
 
 
 def text_digest(text: Column) -> Column:
@@ -51,7 +51,7 @@ class DigestIndex:
         Rows repeating a doc_id share its verdict. Other columns are ignored;
         an empty table gives an empty result and leaves the index as it is.
         """
-        digests = saved(
+        digests = stored(
             docs.select(
                 "doc_id",
                 F.coalesce(F.length("text"), F.lit(0)).alias("length"),
@@ -59,7 +59,7 @@ class DigestIndex:
             )
         )
         best = F.max(F.struct("length", (-F.col("doc_id")).alias("id")))
-        groups = saved(
+        groups = stored(
             digests.groupBy("digest")
             .agg(F.count("*").alias("group_size"), best.alias("best"))
             .select("digest", "group_size", (-F.col("best.id")).alias("best_id"))

@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demografia.llm.common import SPACES, saved
+from demografia.llm.common import SPACES
+from demografia.session import stored
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
@@ -139,7 +140,7 @@ class ScoreTables:
 
 def train(docs: DataFrame) -> tuple[DataFrame, int, int, ScoreTables]:
     """Learn from all of ``docs``: counts by word, tokens, distinct tokens, tables."""
-    counts = saved(count_tokens(docs))
+    counts = stored(count_tokens(docs))
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     top = (
         counts.filter(F.octet_length("word") <= FREQUENT_BYTES)
@@ -199,7 +200,7 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
             )
         return pd.DataFrame(rows, columns=["n_tokens", "n_known", "logs", "score", "rare"])
 
-    scored = saved(
+    scored = stored(
         docs.select(
             "doc_id", "learned", F.monotonically_increasing_id().alias("row"), score("text").alias("s")
         ).select("doc_id", "learned", "row", "s.*")

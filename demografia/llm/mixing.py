@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demografia.llm.common import SPACES, running_totals, saved, word_count
+from demografia.llm.common import SPACES, running_totals, word_count
+from demografia.session import stored
 
 # Weights given to the sources in order of their names, repeating.
 WEIGHTS = (5, 2, 1)
@@ -71,7 +72,7 @@ def mix_documents(docs: DataFrame, seed: int = 42, **shares) -> DataFrame:
     documents of their own; other columns are ignored; an empty table gives an
     empty result.
     """
-    sized = saved(
+    sized = stored(
         docs.select(
             "doc_id",
             "source",
@@ -79,7 +80,7 @@ def mix_documents(docs: DataFrame, seed: int = 42, **shares) -> DataFrame:
             F.xxhash64("doc_id", F.lit(seed)).alias("order"),
         )
     )
-    targets = saved(
+    targets = stored(
         source_targets(sized, **shares).withColumn(
             "number", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
         )

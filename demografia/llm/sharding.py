@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demografia.llm.common import running_totals, saved
+from demografia.llm.common import running_totals
+from demografia.session import stored
 
 # Bytes counted for a document besides its text.
 ROW_OVERHEAD = 16
@@ -54,7 +55,7 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     because keys are hashed, whatever texts repeat.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    placed = saved(
+    placed = stored(
         docs.select(
             "doc_id",
             (F.octet_length(text) + ROW_OVERHEAD).cast("long").alias("size"),

@@ -14,8 +14,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demografia.llm.common import saved
 from demografia.llm.components import connected_components
+from demografia.session import stored
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
@@ -197,8 +197,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     gives an empty result. Equal fingerprints are one node of the trie, so a
     text with very many copies costs no more than one without.
     """
-    marked = saved(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("print")))
-    prints = saved(marked.groupBy("print").agg(F.min("doc_id").alias("node")))
+    marked = stored(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("print")))
+    prints = stored(marked.groupBy("print").agg(F.min("doc_id").alias("node")))
     groups = prints.join(connected_components(near_links(prints, max_bits)), "node", "left")
     groups = groups.select("print", F.coalesce("component", "node").alias("component_id"))
     return marked.join(groups, "print").select(

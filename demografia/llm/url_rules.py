@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demografia.llm.common import saved
+from demografia.session import stored
 
 
 def url_host(url: Column) -> Column:
@@ -42,7 +42,7 @@ def innermost_rules(events: DataFrame) -> DataFrame:
     from one small row per earlier block and height.
     """
     order = ["key", F.desc("step"), "tie"]  # a rule opens before probes of its own key
-    ordered = saved(
+    ordered = stored(
         events.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("place", F.monotonically_increasing_id())

@@ -15,11 +15,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demografia.llm.common import saved
+from demografia.session import stored
 
 # Characters of a hashed k-gram (a power of two) and hashes of a window.
 GRAM = 32
-WINDOW = 64
+WINDOW = 100
 
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -175,7 +175,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
 
     text = F.coalesce("text", F.lit(""))
     order = ["doc_id", "tie"]
-    met = saved(
+    met = stored(
         docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("tie"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
