@@ -55,16 +55,15 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
     (packed little-endian 32-bit integers). ``exact`` says whether decoding
     them gives the text back."""
     ranks = byte_bpe.read_ranks(rank_file())
-    text = F.coalesce("text", F.lit(""))
-    ids = docs.select("doc_id", "lang", "source", text.alias("text"))
-    ids = ids.withColumn("ids", byte_bpe.encoded(F.col("text"), ranks))
-    return ids.select(
+    tokens = byte_bpe.encoded_and_verified(F.col("text"), ranks)
+    text = F.encode(F.coalesce("text", F.lit("")), "utf-8")
+    return docs.withColumn("_tokens", tokens).select(
         "doc_id",
         "lang",
         "source",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        "ids",
-        (byte_bpe.decoded(F.col("ids"), ranks) == F.encode("text", "utf-8")).alias("exact"),
+        (F.octet_length("_tokens.ids") / 4).cast("long").alias("n_tokens"),
+        "_tokens.ids",
+        (F.col("_tokens.decoded_sha256") == F.sha2(text, 256)).alias("exact"),
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 from functools import cache, lru_cache
 
 import ahocorasick
@@ -144,15 +145,29 @@ def encoded(text: Column, ranks: bytes) -> Column:
 
 
 def decoded(ids: Column, ranks: bytes) -> Column:
-    """UTF-8 bytes of the text that the packed ids stand for; none for null ids.
-
-    The default for nulls also keeps Spark from chaining this function to the
-    one that made the ids, which would then run once more for it.
-    """
+    """UTF-8 bytes of the text that the packed ids stand for; none for null ids."""
 
     @F.pandas_udf("binary")
     def decode(packed: pd.Series) -> pd.Series:
         bpe = vocabulary(ranks)
-        return pd.Series([bpe.decode(x) for x in packed], dtype=object)
+        return pd.Series([bpe.decode(x or b"") for x in packed], dtype=object)
+
+    return decode(ids)
+
+
+def encoded_and_verified(text: Column, ranks: bytes) -> Column:
+    """A struct of ids, as by ``encoded``, and decoded_sha256, the hex digest of
+    what they decode to.
+
+    Does both in one worker process, and encodes once. Decoding the result of
+    ``encoded`` in the same query would encode again or hold two workers a task.
+    """
+
+    @F.pandas_udf("ids binary, decoded_sha256 string")
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        bpe = vocabulary(ranks)
+        ids = [bpe.encode(x or "") for x in texts]
+        proofs = [hashlib.sha256(bpe.decode(x)).hexdigest() for x in ids]
+        return pd.DataFrame({"ids": ids, "decoded_sha256": proofs}, dtype=object)
 
-    return decode(F.coalesce(ids, F.lit(b"")))
+    return encode(text)

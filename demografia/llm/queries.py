@@ -79,14 +79,14 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number and digest of every document's tokens, and of the text they decode to."""
     ranks = byte_bpe.read_ranks(rank_file())
-    ids = documents(spark, source_dir).select(
-        "doc_id", byte_bpe.encoded(F.col("text"), ranks).alias("ids")
+    tokens = documents(spark, source_dir).select(
+        "doc_id", byte_bpe.encoded_and_verified(F.col("text"), ranks).alias("tokens")
     )
-    return ids.select(
+    return tokens.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        "tokens.decoded_sha256",
     )
 
 

@@ -7,6 +7,7 @@ from made_up_texts import odd_texts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, shard int"
 
+
 @pytest.fixture(scope="session")
 def odd_rows() -> list[tuple]:
     """Rows of documents with nulls, ties, repeated texts and one repeated row.

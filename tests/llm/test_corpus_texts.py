@@ -11,7 +11,6 @@ import re
 from collections import Counter
 
 import numpy as np
-import pandas as pd
 import pytest
 import tiktoken
 import xxhash
@@ -154,13 +153,16 @@ def library(ranks):
 
 def test_tokens_equal_the_library(odd_docs, ranks, library):
     ids = byte_bpe.encoded(F.col("text"), ranks)
-    table = odd_docs.select("text", ids.alias("ids")).select(
-        "text", "ids", byte_bpe.decoded(F.col("ids"), ranks).alias("back")
+    both = byte_bpe.encoded_and_verified(F.col("text"), ranks)
+    table = odd_docs.select("text", ids.alias("ids"), both.alias("both")).select(
+        "text", "ids", "both", byte_bpe.decoded(F.col("ids"), ranks).alias("back")
     )
     for row in table.collect():
         expected = library.encode_ordinary(row.text or "")
         assert np.frombuffer(row.ids, dtype="<u4").tolist() == expected
         assert row.back == (row.text or "").encode()
+        assert row.both.ids == row.ids
+        assert row.both.decoded_sha256 == hashlib.sha256(row.back).hexdigest()
 
 
 def test_random_pieces_are_merged_exactly(ranks, library):
