@@ -12,10 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from demografia.functions.calendar import DEFAULT_AS_OF
-from demografia.operators import households, migration, overview, rates, structure
+from demografia.operators import disclosure, households, migration, overview, projection, rates, structure
 from demografia.operators import population as pop
 from demografia.plans.inputs import accepted, axis, cleaned, in_window, selected_period, typed
-from demografia.session import dataset_folder
+from demografia.session import dataset_folder, stored
 
 
 def _period(spark, source_dir, year, half) -> tuple[int, int]:
@@ -188,3 +188,39 @@ def crude_rates_by_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def person_years_by_age_band_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Person-time and deaths by calendar year and five-year age band."""
     return rates.person_years_by_age_band(typed(spark, source_dir))
+
+
+def life_table_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Life expectancy and the risk of death by age, for each calendar year."""
+    return rates.life_table(stored(typed(spark, source_dir).select("dob", "start_date", "end_date", "end_type")))
+
+
+def bairro_rates_by_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Birth and death rates of each bairro and year, to compare neighbourhoods."""
+    return rates.bairro_rates_by_year(typed(spark, source_dir), axis(spark, source_dir))
+
+
+def bairro_migration_flows_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Moves between bairros, and real in- and out-migration, per year."""
+    return migration.bairro_migration_flows(typed(spark, source_dir))
+
+
+def projected_pyramid_job(
+    spark: SparkSession, source_dir: str, year: int = projection.DEFAULT_YEAR
+) -> DataFrame:
+    """Population by age and sex five years after ``year``, to plan schools and clinics."""
+    return projection.projected_pyramid(accepted(spark, source_dir), year)
+
+
+# --- Publication ------------------------------------------------------------
+
+
+def public_extract_job(
+    spark: SparkSession, source_dir: str, k: int = disclosure.MIN_PEOPLE
+) -> DataFrame:
+    """Counts in which no group of fewer than ``k`` people stands out, written as
+    a table apart from the register (replaced on rerun) and read back."""
+    extract = disclosure.public_extract(typed(spark, source_dir), k)
+    path = dataset_folder(spark, source_dir, "public_extract")
+    extract.write.mode("overwrite").parquet(path)
+    return spark.read.schema(extract.schema).parquet(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demografia.models import hazards
 from demografia.operators import survival
 from demografia.plans.inputs import typed
 
@@ -26,3 +27,8 @@ def survival_open_censored_job(spark: SparkSession, source_dir: str) -> DataFram
 def median_survival_time_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Median days to death read off the dashboard's curve."""
     return survival.median_survival_time(survival.survival_curve(typed(spark, source_dir)))
+
+
+def death_hazard_ratios_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How age, sex and having moved in change the risk of death."""
+    return hazards.death_hazard_ratios(typed(spark, source_dir))

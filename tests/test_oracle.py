@@ -8,12 +8,14 @@ import pytest
 from demografia.models import death, features, forecast
 from demografia.operators import (
     cleaning,
+    disclosure,
     households,
     migration,
     overview,
     persons,
     population,
     profiling,
+    rates,
     structure,
     survival,
     updates,
@@ -54,6 +56,9 @@ CASES = [
     (dashboard.migration_trend_job, migration.MIGRATION_TREND_SQL),
     (dashboard.annual_flows_job, migration.ANNUAL_FLOWS_SQL),
     (dashboard.events_dated_by_year_job, migration.EVENTS_DATED_BY_YEAR_SQL),
+    (dashboard.bairro_rates_by_year_job, rates.BAIRRO_RATES_BY_YEAR_SQL),
+    (dashboard.bairro_migration_flows_job, migration.BAIRRO_MIGRATION_FLOWS_SQL),
+    (dashboard.public_extract_job, disclosure.PUBLIC_EXTRACT_SQL),
     (survival_jobs.survival_curve_job, survival.SURVIVAL_CURVE_SQL),
     (survival_jobs.survival_curve_by_sex_job, survival.SURVIVAL_CURVE_BY_SEX_SQL),
     (survival_jobs.survival_open_censored_job, survival.SURVIVAL_OPEN_CENSORED_SQL),
