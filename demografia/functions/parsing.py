@@ -33,6 +33,11 @@ def is_blank(c: Column | str) -> Column:
     return c.isNull() | c.rlike(BLANK_PATTERN)
 
 
+def trimmed(c: Column | str) -> Column:
+    """The text without white space of any kind at its ends."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+\z", "")
+
+
 def is_iso_date_text(c: Column | str) -> Column:
     """True when the text is a real ``yyyy-MM-dd`` calendar date."""
     return parse_iso_date(c).isNotNull()

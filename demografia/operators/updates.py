@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demografia.functions.parsing import parse_iso_date
+from demografia.functions.parsing import parse_iso_date, trimmed
 from demografia.operators.cleaning import over_clean_episodes, sql_parse_date
 
 CURRENT_COLUMNS = [
@@ -42,7 +42,7 @@ def checked_updates(updates: DataFrame, episodes: DataFrame) -> DataFrame:
     a ``reject_reason`` (null when usable)."""
     distinct = updates.dropDuplicates(["update_id"])
     starts = episodes.select("episode_id", F.col("start_date").alias("episode_start"))
-    change = F.trim(F.col("change"))
+    change = trimmed("change")
     new_end = parse_iso_date("end_date")
     reason = (
         F.when(F.col("episode_start").isNull(), F.lit("unknown_episode"))
@@ -128,7 +128,7 @@ def apply_episode_updates(episodes: DataFrame, updates: DataFrame) -> DataFrame:
 APPLY_EPISODE_UPDATES_SQL = over_clean_episodes(
     f"""
     WITH u AS (
-      SELECT update_id, episode_id, round_no, received_at, trim(change) AS change,
+      SELECT update_id, episode_id, round_no, received_at, regexp_replace(change, '^\\s+|\\s+$', '', 'g') AS change,
              {sql_parse_date('end_date')} AS new_end, upper(end_type) AS new_type
       FROM episode_updates QUALIFY row_number() OVER (PARTITION BY update_id) = 1
     ),

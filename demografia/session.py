@@ -10,13 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime join conversion,
 # partition coalescing and skew-join splitting), UTC session time and Arrow
-# transfer for the few pandas-backed steps.
+# transfer for the few pandas-backed steps. Streams keep their state, which grows
+# with the register, in RocksDB instead of on the executors' heap.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from demografia.functions.parsing import trimmed
 from demografia.operators.cleaning import TYPED_EPISODES_SQL, type_episode_rows
 from demografia.sources.tables import EPISODE_UPDATE_SCHEMA
 from demografia.streaming.sources import episode_export_stream, episode_update_stream
@@ -43,7 +44,7 @@ def update_counts(updates: DataFrame) -> DataFrame:
     more than 30 days after the visit. Columns: round_no, change, updates,
     arrived_late."""
     late = F.col("received_at") > F.date_add("visit_date", UPDATE_LATE_DAYS).cast("timestamp_ntz")
-    return updates.groupBy("round_no", F.trim(F.col("change")).alias("change")).agg(
+    return updates.groupBy("round_no", trimmed("change").alias("change")).agg(
         F.count(F.lit(1)).alias("updates"), F.count_if(late).alias("arrived_late")
     )
 
@@ -55,7 +56,7 @@ def read_update_counts(spark: SparkSession, out: str, known_ids: DataFrame) -> D
     waiting = spark.read.schema(EPISODE_UPDATE_SCHEMA).parquet(f"{out}_waiting")
     unknown = (
         unknown_episode_updates(waiting.dropDuplicates(["update_id"]), known_ids)
-        .groupBy("round_no", F.trim(F.col("change")).alias("change"))
+        .groupBy("round_no", trimmed("change").alias("change"))
         .agg(F.count(F.lit(1)).alias("unknown"))
     )
     return (
@@ -129,10 +130,10 @@ GROUP BY 1
 """
 
 UPDATE_ROUND_COUNTS_SQL = """
-SELECT round_no, trim(change) AS change, CAST(count(*) AS BIGINT) AS updates,
+SELECT round_no, regexp_replace(change, '^\\s+|\\s+$', '', 'g') AS change, CAST(count(*) AS BIGINT) AS updates,
        CAST(count(*) FILTER (WHERE episode_id NOT IN (SELECT episode_id FROM residency_episodes)) AS BIGINT)
          AS unknown_episode,
        CAST(count(*) FILTER (WHERE received_at > visit_date + INTERVAL 30 DAY) AS BIGINT) AS arrived_late
 FROM (SELECT * FROM episode_updates QUALIFY row_number() OVER (PARTITION BY update_id) = 1)
-GROUP BY round_no, trim(change)
+GROUP BY ALL
 """
