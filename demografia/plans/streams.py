@@ -42,12 +42,11 @@ def stream_population_by_year_job(spark: SparkSession, source_dir: str) -> DataF
     query = episode_streams.population_series_stream(
         spark,
         table_path(source_dir, "residency_episodes"),
-        f"{base}/episodes",
-        f"{base}/series",
+        base,
         f"{base}/checkpoint",
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{base}/series").orderBy("year")
+    return episode_streams.read_population_series(spark, base).orderBy("year")
 
 
 def _base_episodes(spark: SparkSession, source_dir: str, folder: str) -> DataFrame:

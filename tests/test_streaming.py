@@ -65,14 +65,41 @@ def test_population_stream_revises_late_years(spark, data_dir, scratch_dir):
     for f in files:
         _land([f], inbox)
         episode_streams.population_series_stream(
-            spark, inbox, f"{scratch_dir}/eps", f"{scratch_dir}/series", f"{scratch_dir}/cp"
+            spark, inbox, f"{scratch_dir}/population", f"{scratch_dir}/cp"
         ).awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch_dir}/series").collect())
+    series = episode_streams.read_population_series(spark, f"{scratch_dir}/population")
+    got = sorted(tuple(r) for r in series.collect())
     clean = cleaning.typed_episodes(raw)
     expected = sorted(tuple(r) for r in population.population_by_year(clean).collect())
     assert got == expected
 
 
+def test_population_series_grows_by_batches_and_survives_replays(spark, scratch_dir):
+    def add(batch_id, *rows):
+        schema = "perm_id string, start_date string, end_date string"
+        episodes = spark.createDataFrame(rows, schema).select(
+            "perm_id",
+            F.to_date("start_date").alias("start_date"),
+            F.to_date("end_date").alias("end_date"),
+            F.year(F.to_date("start_date")).alias("year"),
+        )
+        episode_streams.add_to_series(spark, scratch_dir, episodes, batch_id)
+        series = episode_streams.read_population_series(spark, scratch_dir)
+        return dict(series.collect())
+
+    # a stays; b is there on 1 July 2015 only; nobody starts in 2016.
+    first = [("a", "2015-02-01", None), ("b", "2015-03-01", "2016-01-01"), (None, "2015-01-01", None)]
+    assert add(0, *first) == {2015: 2}
+    assert add(0, *first) == {2015: 2}
+    # 2017 joins the axis: a still lives there, c comes too late in the year.
+    second = [("c", "2017-08-01", None), ("a", "2015-05-01", "2015-12-01")]
+    assert add(1, *second) == {2015: 2, 2017: 1}
+    assert add(1, *second) == {2015: 2, 2017: 1}
+    # A late row of 2016 opens a year in the middle and revises 2017.
+    assert add(2, ("d", "2016-06-01", None)) == {2015: 2, 2016: 2, 2017: 2}
+    assert add(3) == {2015: 2, 2016: 2, 2017: 2}
+
+
 def test_update_stream_is_order_independent(spark, data_dir, scratch_dir):
     source = f"{data_dir}/sf0.001"
     base = cleaning.typed_episodes(read_episode_export(spark, source)).select(
