@@ -5,13 +5,12 @@ for the export's version and the model's settings. Evaluation and scoring jobs
 load that model, or fit it first when the export has changed. The nightly
 refresh keeps its models elsewhere, as it fits them on the updated episodes.
 The death model uses the household sizes of the dashboard's initial selection
-(first axis year, half 1) unless told otherwise. The death model uses the household sizes of the
-dashboard's initial selection (first axis year, half 1) unless told
-otherwise.
+(first axis year, half 1) unless told otherwise.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import time
 import uuid
@@ -20,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demografia.models import boosted, death, evaluation, features
+from demografia.models import boosted, death, evaluation, features, moves
 from demografia.operators.households import household_sizes
 from demografia.plans.inputs import cleaned, selected_period, typed
 from demografia.session import dataset_folder, path_exists, path_version, stored
@@ -188,3 +187,36 @@ def death_model_score_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Death probability, prediction and outcome of every submitted form."""
     model = death_model(spark, source_dir)
     return death.score_forms(model, read_person_forms(spark, source_dir))
+
+
+def move_out_risk_job(
+    spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2022, 12, 31)
+) -> DataFrame:
+    """Who of the residents on a day will move out within a year.
+
+    The model and how well it separates movers from stayers are saved; see
+    ``move_out_separation``."""
+    episodes = stored(
+        typed(spark, source_dir).select(
+            "episode_id", "perm_id", "sex", "dob", "start_date", "start_type", "end_date", "end_type"
+        )
+    )
+    model = moves.fit_move_out(episodes, as_of)
+    scored = moves.score_residents(model, episodes, as_of)
+
+    def save(folder: str) -> None:
+        model.save(f"{folder}/model")
+        moves.separation(scored).write.parquet(f"{folder}/separation")
+
+    publish_model(spark, _model_path(spark, source_dir, "move_out", as_of), save)
+    return scored
+
+
+def move_out_separation(
+    spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2022, 12, 31)
+) -> DataFrame:
+    """Movers, stayers and AUC of the latest ``move_out_risk_job`` for that day."""
+    folder = published_model(spark, _model_path(spark, source_dir, "move_out", as_of))
+    if folder is None:
+        raise ValueError(f"no move-out model for {as_of}: run move_out_risk_job first")
+    return spark.read.parquet(f"{folder}/separation")
