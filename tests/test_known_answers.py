@@ -7,8 +7,17 @@ import datetime as dt
 
 import pytest
 
-from demografia.models import evaluation
-from demografia.operators import cleaning, migration, persons, survival, updates
+from demografia.models import evaluation, forecast
+from demografia.operators import (
+    cleaning,
+    households,
+    migration,
+    overview,
+    persons,
+    population,
+    survival,
+    updates,
+)
 from demografia.sources.tables import EPISODE_UPDATE_SCHEMA
 from tests.edge_rows import edge_export
 
@@ -103,3 +112,53 @@ def test_confusion_matrix(spark):
     assert {tuple(r) for r in evaluation.confusion_matrix(counts).collect()} == {
         (0, 0, 4), (0, 1, 2), (1, 0, 0), (1, 1, 3),
     }
+
+
+def test_population_of_bairros(clean):
+    assert {tuple(r) for r in population.bairro_population_by_year(clean).collect()} == {
+        ("0101", 2018, 3), ("0101", 2019, 3), ("0101", 2020, 2), ("0101", 2022, 2),
+        ("0102", 2019, 1), ("0102", 2020, 1), ("0102", 2022, 1),
+        ("0103", 2019, 1),
+    }
+
+
+def test_largest_households(clean):
+    sizes = households.household_sizes(clean, 2020, 1)
+    assert [tuple(r) for r in households.top_households(sizes, 2).collect()] == [
+        (1, "0101-002", 3), (2, "0101-001", 2),
+    ]
+
+
+def test_headline_figures(clean):
+    figures = overview.key_metrics(overview.demographic_overview(clean, 2020, 1))
+    assert [tuple(r) for r in figures.collect()] == [
+        ("Total Population", 4, False),
+        ("Total Immigration", 5, True),
+        ("Total Outmigration", 3, False),
+        ("Total Deaths", 2, False),
+    ]
+
+
+def test_forecasts_from_a_given_trend(spark, clean):
+    table = forecast.forecast_training_table(clean)
+    assert {tuple(r) for r in table.collect()} == {
+        ("0101", 2018, 3, 0), ("0101", 2019, 2, 3), ("0101", 2020, 1, 2), ("0101", 2022, 1, 1),
+        ("0102", 2019, 1, 0), ("0102", 2020, 2, 1),
+        ("0103", 2019, 1, 0),
+    }
+    trend = forecast.TrendModel(intercept=-2000, coef_year=1, coef_last_year=0.5, n_train=7)
+    fixed = forecast.population_forecast(spark, trend, 4, [2024, 2025])
+    assert [tuple(r) for r in fixed.collect()] == [(2024, 26), (2025, 27)]
+    chained = forecast.bairro_forecast_recursive(trend, table, [2024, 2025])
+    assert {tuple(r) for r in chained.collect()} == {
+        ("0101", 2024, 24.5), ("0101", 2025, 37.25),
+        ("0102", 2024, 25), ("0102", 2025, 37.5),
+        ("0103", 2024, 24.5), ("0103", 2025, 37.25),
+    }
+
+
+def test_trend_through_points_on_a_plane(spark):
+    rows = [(x, lag, 5 + 2 * x + 3 * lag) for x, lag in [(1, 0), (2, 1), (3, 5), (4, 2)]]
+    table = spark.createDataFrame(rows, "year int, population_last_year long, population long")
+    found = forecast.least_squares_coefficients(table).first()
+    assert tuple(found) == pytest.approx((5, 2, 3, 4))
