@@ -19,7 +19,7 @@ from demografia.session import stored
 
 # Characters of a hashed k-gram (a power of two) and hashes of a window.
 GRAM = 32
-WINDOW = 100
+WINDOW = 64
 
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)

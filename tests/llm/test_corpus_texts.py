@@ -119,6 +119,14 @@ def test_shared_passages_share_a_hash():
     assert len(np.intersect1d(a, b))
 
 
+def test_every_shared_passage_of_95_characters_is_found():
+    for i in range(100):
+        passage = sentence(1000 + i, 40)[:95]
+        a = winnowing.hash_set(sentence(2000 + i, 50) + passage + sentence(3000 + i, 50))
+        b = winnowing.hash_set(sentence(4000 + i, 50) + passage + sentence(5000 + i, 50))
+        assert len(np.intersect1d(a, b))
+
+
 def test_documents_are_compared_with_edits(odd_rows, spark):
     rows = [(i, text) for i, text, *_ in odd_rows[:-1]]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
