@@ -105,7 +105,7 @@ SIGNATURES = [
     ("bsd", "bsd", "bsd license", 0.6),
     ("public-domain", "domain", "(?:released|placed|dedicated) (?:in|into|to) the public domain", 0.7),
     ("proprietary", "proprietary", "proprietary and confidential", 0.7),
-    ("proprietary", "reproduction", "unauthorized (?:copying|reproduction)", 0.5),
+    ("proprietary", "unauthorized", "unauthorized (?:copying|reproduction)", 0.5),
     ("proprietary", "permission", "may not be (?:copied|reproduced|distributed) without (?:prior )?(?:written )?permission", 0.7),
     ("copyright", "copyright", "copyright(?: c)? (?:19|20)[0-9][0-9]", 0.3),
 ]
