@@ -26,12 +26,14 @@ def identify_languages(spark: SparkSession, docs: DataFrame, source_dir: str) ->
     """Drop documents in no language: those without text or without a letter.
 
     The model is fitted on the labelled documents; a missing ``lang`` is filled
-    with its finding, a given one stays.
+    with its finding, a given one stays. With no labelled document to learn
+    from, a missing ``lang`` stays missing.
     """
     model = language.train(docs)
     found = docs.withColumn("_found", language.language(F.col("text"), model))
-    kept = found.filter(F.col("_found.lang") != language.UNKNOWN)
-    return kept.withColumn("lang", F.coalesce("lang", "_found.lang")).select(*docs.columns)
+    kept = found.filter("_found.letter")
+    known = F.nullif(F.col("_found.lang"), F.lit(language.UNKNOWN))
+    return kept.withColumn("lang", F.coalesce("lang", known)).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

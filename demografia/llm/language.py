@@ -128,17 +128,21 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
 
 
 def language(text: Column, model: LanguageModel) -> Column:
-    """A struct of lang and score (0 to 1, how clearly the language won).
+    """A struct of lang, score (0 to 1, how clearly the language won) and
+    letter, whether the text has a letter.
 
     The language with the highest value wins, the first by name of equal ones.
     Null texts, texts without a letter, and all texts under a model fitted on
     nothing are ``und`` with score 0. Whole texts are used, however long.
     """
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, letter boolean")
     def identify(texts: pd.Series) -> pd.DataFrame:
-        found = pd.DataFrame({"lang": UNKNOWN, "score": 0.0}, index=range(len(texts)))
-        known = [i for i, x in enumerate(texts) if x and model.languages and LETTER.search(x)]
+        letter = [bool(x and LETTER.search(x)) for x in texts]
+        found = pd.DataFrame(
+            {"lang": UNKNOWN, "score": 0.0, "letter": letter}, index=range(len(texts))
+        )
+        known = [i for i, has in enumerate(letter) if has and model.languages]
         for start in range(0, len(known), TEXTS_AT_ONCE):
             rows = known[start : start + TEXTS_AT_ONCE]
             scores = model.scores([present_grams(texts.iloc[i]) for i in rows])
