@@ -2,24 +2,25 @@
 
 Every stage takes ``(spark, docs, source_dir)`` and returns a DataFrame that is
 written before the next stage reads it. All stages but the last return the
-columns of the documents table.
+columns of the documents table. Different texts are documents of their own, also
+if they share a doc_id or have none.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demografia.llm import byte_bpe, exact_dedup, language, mixing, simhash
 from demografia.llm.queries import rank_file
-from demografia.session import storage_root
+from demografia.session import storage_root, stored
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with these ids, one row each where rows repeat an id."""
-    return docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+def _id_and_digest(digest: Column) -> Column:
+    """One value for a text's digest and its doc_id, which may be null."""
+    return F.concat(digest, F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -38,18 +39,38 @@ def identify_languages(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of all with the same text, whitespace aside."""
-    return _only(docs, exact_dedup.deduplicate(docs).filter("kept"))
+    kept = exact_dedup.deduplicate(docs).filter("kept")
+    return (
+        docs.withColumn("_key", _id_and_digest(exact_dedup.text_digest(F.col("text"))))
+        .join(kept.select(_id_and_digest(F.unhex("text_sha256")).alias("_key")), "_key", "left_semi")
+        .dropDuplicates(["_key"])
+        .select(*docs.columns)
+    )
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    return _only(docs, groups.filter("doc_id = component_id"))
+    """Keep one document of each group of near-duplicates: that with the smallest
+    doc_id. Rows are numbered in this order, those without a doc_id last."""
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
+    rows = stored(
+        docs.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_row", F.monotonically_increasing_id())
+    )
+    numbered = rows.select(F.col("_row").alias("doc_id"), "text")
+    groups = simhash.near_duplicates(numbered, shingle_words=3, max_bits=3)
+    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Repeat and sample documents so that each source has its share of words."""
-    return mixing.take_mix(docs, mixing.mix_documents(docs))
+    """Repeat and sample documents so that each source has its share of words.
+
+    Documents are told apart by a hash of doc_id and text.
+    """
+    hashed = docs.withColumns({"_id": F.col("doc_id"), "doc_id": F.xxhash64("doc_id", "text")})
+    taken = mixing.take_mix(hashed, mixing.mix_documents(hashed))
+    return taken.withColumn("doc_id", F.col("_id")).select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

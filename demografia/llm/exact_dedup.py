@@ -45,11 +45,13 @@ class DigestIndex:
         its text), group_size (rows of ``docs`` with its text), kept and
         text_sha256 (hex). A text already in the index keeps its document of
         that time. Otherwise the row with the most characters stays, then the
-        one with the smallest doc_id; it is added to the index.
+        one with the smallest doc_id; it is added to the index. Rows without a
+        doc_id stay only for texts that no other row has; keep_id is then null.
 
         Texts are equal if they are without whitespace; null counts as empty.
-        Rows repeating a doc_id share its verdict. Other columns are ignored;
-        an empty table gives an empty result and leaves the index as it is.
+        Rows repeating a doc_id, or without one, share a verdict for each text.
+        Other columns are ignored; an empty table gives an empty result and
+        leaves the index as it is.
         """
         digests = stored(
             docs.select(
@@ -58,7 +60,8 @@ class DigestIndex:
                 text_digest(F.col("text")).alias("digest"),
             )
         )
-        best = F.max(F.struct("length", (-F.col("doc_id")).alias("id")))
+        named = F.col("doc_id").isNotNull().alias("named")
+        best = F.max(F.struct(named, "length", (-F.col("doc_id")).alias("id")))
         groups = stored(
             digests.groupBy("digest")
             .agg(F.count("*").alias("group_size"), best.alias("best"))
@@ -75,7 +78,7 @@ class DigestIndex:
             "doc_id",
             "keep_id",
             "group_size",
-            (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+            F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
             F.lower(F.hex("digest")).alias("text_sha256"),
         )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import corpus_pipeline
+from made_up_texts import sentence
 
 
 def test_stages(spark, odd_docs, odd_rows, scratch_dir):
@@ -35,6 +36,26 @@ def test_unlabelled_documents_stay(spark):
     assert sorted((r.doc_id, r.lang) for r in found) == [(1, None), (4, None)]
 
 
+def test_texts_with_repeated_or_missing_ids_stay(spark, scratch_dir):
+    a, b, c, d, e = (sentence(i, 60) for i in range(10, 15))
+    rows = [(5, a), (5, b), (5, b), (None, c), (None, c), (None, d), (None, e + "  "), (7, e), (8, e)]
+    rows += [(3, b.upper()), (None, d.upper())]
+    schema = "doc_id long, text string, lang string, source string"
+    docs = spark.createDataFrame([(*r, "en", "s") for r in rows], schema).repartition(3)
+    found = {}
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        stage(spark, docs, scratch_dir).write.parquet(f"{scratch_dir}/{name}")
+        docs = spark.read.parquet(f"{scratch_dir}/{name}")
+        found[name] = Counter((r.doc_id, r.text) for r in docs.collect())
+    assert found["language"] == Counter(rows)
+    unique = {(5, a), (5, b), (None, c), (None, d), (7, e), (3, b.upper()), (None, d.upper())}
+    assert found["exact_dedup"] == Counter(unique)
+    near = found["near_dedup"]
+    assert {(5, a), (None, c), (7, e), (3, b.upper())} < set(near)
+    assert len(near) == near.total() == 5
+    assert set(near) <= set(found["mixing"])
+
+
 def test_run_of_an_empty_table(spark, no_docs, scratch_dir):
     no_docs.write.parquet(f"{scratch_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, scratch_dir).count() == 0
