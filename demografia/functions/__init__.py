@@ -1,42 +1 @@
-"""Column expressions shared by the operators. All are built-in Spark
-expressions, so they stay inside whole-stage code generation."""
-
-from demografia.functions.calendar import (
-    DEFAULT_AS_OF,
-    age_band,
-    age_days,
-    age_years,
-    census_day,
-    half_window,
-    overlaps_window,
-    resident_on,
-)
-from demografia.functions.parsing import (
-    DATE_PATTERN,
-    NUMBER_PATTERN,
-    is_blank,
-    is_iso_date_text,
-    is_number_text,
-    parse_iso_date,
-    parse_number,
-)
-from demografia.functions.split import split_bucket
-
-__all__ = [
-    "DATE_PATTERN",
-    "DEFAULT_AS_OF",
-    "NUMBER_PATTERN",
-    "age_band",
-    "age_days",
-    "age_years",
-    "census_day",
-    "half_window",
-    "is_blank",
-    "is_iso_date_text",
-    "is_number_text",
-    "overlaps_window",
-    "parse_iso_date",
-    "parse_number",
-    "resident_on",
-    "split_bucket",
-]
+"""Column expressions shared by the operators."""

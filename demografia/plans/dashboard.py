@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from demografia.functions.calendar import DEFAULT_AS_OF
 from demografia.operators import disclosure, households, migration, overview, projection, rates, structure
 from demografia.operators import population as pop
-from demografia.plans.inputs import accepted, axis, cleaned, in_window, selected_period, typed
+from demografia.plans.inputs import accepted, axis, cleaned, in_overview, in_window, selected_period, typed
 from demografia.session import dataset_folder, stored
 
 
@@ -72,7 +72,7 @@ def demographic_overview_job(
 ) -> DataFrame:
     """The six headline figures of the selected half-year."""
     y, h = _period(spark, source_dir, year, half)
-    return overview.demographic_overview(in_window(spark, source_dir, y, h), y, h)
+    return overview.demographic_overview(in_overview(spark, source_dir, y, h), y, h)
 
 
 def key_metrics_job(
@@ -80,7 +80,7 @@ def key_metrics_job(
 ) -> DataFrame:
     """Four headline figures in long form with the largest marked."""
     y, h = _period(spark, source_dir, year, half)
-    return overview.key_metrics(overview.demographic_overview(in_window(spark, source_dir, y, h), y, h))
+    return overview.key_metrics(overview.demographic_overview(in_overview(spark, source_dir, y, h), y, h))
 
 
 def household_population_job(
@@ -131,7 +131,7 @@ def sex_distribution_job(
 ) -> DataFrame:
     """Episodes per sex in the window with shares, for the pie chart."""
     y, h = _period(spark, source_dir, year, half)
-    return structure.sex_distribution(in_window(spark, source_dir, y, h), y, h)
+    return structure.sex_distribution(typed(spark, source_dir), y, h)
 
 
 def population_pyramid_job(

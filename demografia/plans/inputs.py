@@ -10,6 +10,7 @@ from demografia.operators.cleaning import (
     type_episode_rows,
     typed_episodes,
 )
+from demografia.operators.overview import overview_rows
 from demografia.operators.population import census_axis, overlapping
 from demografia.session import path_version
 from demografia.sources.tables import read_episode_export, table_path
@@ -37,6 +38,11 @@ def in_window(spark: SparkSession, source_dir: str, year: int, half: int) -> Dat
     return deduplicate_episodes(overlapping(accepted(spark, source_dir), year, half))
 
 
+def in_overview(spark: SparkSession, source_dir: str, year: int, half: int) -> DataFrame:
+    """Typed episodes that count in the overview of a half-year, one row each."""
+    return deduplicate_episodes(overview_rows(accepted(spark, source_dir), year, half))
+
+
 def cleaned(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_episodes(raw_episodes(spark, source_dir))
 

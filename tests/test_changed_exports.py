@@ -38,13 +38,13 @@ def rows(df):
 @pytest.fixture()
 def export(data_dir, scratch_dir):
     for table in TABLES:
-        shutil.copy(f"{data_dir}/sf0.001/{table}.parquet", f"{scratch_dir}/{table}.parquet")
+        shutil.copyfile(f"{data_dir}/sf0.001/{table}.parquet", f"{scratch_dir}/{table}.parquet")
     return scratch_dir
 
 
 def test_a_replaced_export_is_read_again(spark, data_dir, export):
     before = {job: rows(job(spark, export)) for job in JOBS}
-    shutil.copy(f"{data_dir}/odd/residency_episodes.parquet", f"{export}/residency_episodes.parquet")
+    shutil.copyfile(f"{data_dir}/odd/residency_episodes.parquet", f"{export}/residency_episodes.parquet")
     fresh = f"{export}/fresh"
     shutil.copytree(export, fresh, ignore=shutil.ignore_patterns("fresh"))
     for job in JOBS:
