@@ -17,9 +17,11 @@ from demografia.llm import (
     language,
     language_model,
     licenses,
+    line_dedup,
     mixing,
     sharding,
     simhash,
+    token_alignment,
     url_rules,
     winnowing,
 )
@@ -116,3 +118,18 @@ def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log probability of every document by a model of six sevenths of them."""
     return language_model.score_documents(documents(spark, source_dir), learn=fold(7) != 2)
+
+
+def shared_line_removal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines that each document loses because many documents share them."""
+    cleaned = line_dedup.drop_shared_lines(documents(spark, source_dir))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    vocabularies = token_alignment.Vocabularies.read(
+        os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    )
+    return token_alignment.link_counts(documents(spark, source_dir), vocabularies)
