@@ -181,6 +181,9 @@ def drop_shared_lines(
         .groupBy(F.col("doc_id").alias("loser"))
         .agg(F.collect_set("digest").alias("digests"))
     )
-    joined = docs.select("doc_id", "text").join(losses, F.col("doc_id").eqNullSafe(F.col("loser")), "left")
+    # Texts are moved once, the same way for every size of the corpus.
+    joined = docs.select("doc_id", "text").join(
+        losses.hint("merge"), F.col("doc_id").eqNullSafe(F.col("loser")), "left"
+    )
     cleaned = joined.select("doc_id", without_lines(F.col("text"), F.col("digests"), min_length).alias("r"))
     return cleaned.select("doc_id", "r.*")

@@ -59,3 +59,19 @@ def test_texts_with_repeated_or_missing_ids_stay(spark, scratch_dir):
 def test_run_of_an_empty_table(spark, no_docs, scratch_dir):
     no_docs.write.parquet(f"{scratch_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, scratch_dir).count() == 0
+
+
+def test_columns_named_like_helpers_survive_and_texts_stay_whole(spark, scratch_dir):
+    texts = {i: sentence(i, 40 + i) for i in range(60)}
+    names = ["_id", "row", "ROW_", "key", "copy", "found", "digest", "keep_id", "component_id", "copies"]
+    rows = [(i, t, "en", f"s{i % 30}", *[f"{name}{i}" for name in names]) for i, t in texts.items()]
+    schema = "doc_id long, text string, lang string, source string, " + ", ".join(f"{n} string" for n in names)
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/documents.parquet")
+    docs = spark.read.parquet(f"{scratch_dir}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        stage(spark, docs, scratch_dir).write.parquet(f"{scratch_dir}/{name}")
+        docs = spark.read.parquet(f"{scratch_dir}/{name}")
+    found = docs.collect()
+    assert len(found) >= 30
+    for r in found:
+        assert r.text == texts[r.doc_id] and [r[n] for n in names] == [f"{n}{r.doc_id}" for n in names]
