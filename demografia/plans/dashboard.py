@@ -108,6 +108,11 @@ def episode_household_size_job(
     return households.episode_household_size(eps, households.household_sizes(eps, y, h))
 
 
+def household_spells_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every household's size over its whole history, as periods of equal size."""
+    return households.household_spells(accepted(spark, source_dir))
+
+
 def top_households_job(
     spark: SparkSession, source_dir: str, year: int | None = None, half: int = 1, k: int = 10
 ) -> DataFrame:
@@ -200,6 +205,11 @@ def bairro_rates_by_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return rates.bairro_rates_by_year(typed(spark, source_dir), axis(spark, source_dir))
 
 
+def smoothed_bairro_rates_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Death rates that can be compared between small and large bairros."""
+    return rates.smoothed_bairro_rates(bairro_rates_by_year_job(spark, source_dir))
+
+
 def bairro_migration_flows_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Moves between bairros, and real in- and out-migration, per year."""
     return migration.bairro_migration_flows(typed(spark, source_dir))

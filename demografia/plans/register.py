@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql.types import StructField, StructType
 
-from demografia.operators import cleaning, persons, profiling, structure, survival, updates
+from demografia.operators import (
+    cleaning,
+    history,
+    persons,
+    profiling,
+    reporting,
+    structure,
+    survival,
+    updates,
+)
 from demografia.plans.inputs import cleaned, raw_episodes, typed
 from demografia.session import dataset_folder, stored
 from demografia.sources.tables import read_episode_updates
@@ -104,3 +113,29 @@ def apply_episode_updates_job(spark: SparkSession, source_dir: str) -> DataFrame
         dataset_folder(spark, source_dir, "rejected_updates")
     )
     return spark.read.schema(current.schema).parquet(current_path)
+
+
+def contradictory_histories_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Episodes that contradict their person's history once all updates are applied,
+    so that the register can be corrected."""
+    eps = typed(spark, source_dir)
+    checked = updates.checked_updates(read_episode_updates(spark, source_dir), eps)
+    columns = ["episode_id", "perm_id", "sex", "dob", "start_date", "start_type", "end_date", "end_type"]
+    return persons.contradictory_histories(
+        updates.apply_winners(eps, updates.winning_updates(checked), columns)
+    )
+
+
+def population_as_known_on_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The yearly population as the register gave it at the end of each past quarter,
+    to see how far late reports still change published figures."""
+    changes = read_episode_updates(spark, source_dir)
+    shown = history.known_quarters(raw_episodes(spark, source_dir), changes)
+    columns = ["episode_id", "perm_id", "start_date", "end_date", "year", "recorded_at"]
+    eps = stored(typed(spark, source_dir).select(*columns))
+    return history.population_as_known_on(eps, changes, *(shown or (0, 0)))
+
+
+def reporting_breaks_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months in which the number of episodes reported from a bairro changed level."""
+    return reporting.reporting_breaks(typed(spark, source_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from demografia.models import hazards
-from demografia.operators import survival
+from demografia.operators import exits, survival
 from demografia.plans.inputs import typed
 
 
@@ -32,3 +32,8 @@ def median_survival_time_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def death_hazard_ratios_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """How age, sex and having moved in change the risk of death."""
     return hazards.death_hazard_ratios(typed(spark, source_dir))
+
+
+def exit_incidence_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance of having left a household by death, by migration or otherwise."""
+    return exits.exit_incidence(typed(spark, source_dir))

@@ -58,6 +58,9 @@ CASES = [
     (dashboard.events_dated_by_year_job, migration.EVENTS_DATED_BY_YEAR_SQL),
     (dashboard.bairro_rates_by_year_job, rates.BAIRRO_RATES_BY_YEAR_SQL),
     (dashboard.bairro_migration_flows_job, migration.BAIRRO_MIGRATION_FLOWS_SQL),
+    (dashboard.smoothed_bairro_rates_job, rates.SMOOTHED_BAIRRO_RATES_SQL),
+    (dashboard.household_spells_job, households.HOUSEHOLD_SPELLS_SQL),
+    (register.contradictory_histories_job, persons.CONTRADICTORY_HISTORIES_SQL),
     (dashboard.public_extract_job, disclosure.PUBLIC_EXTRACT_SQL),
     (survival_jobs.survival_curve_job, survival.SURVIVAL_CURVE_SQL),
     (survival_jobs.survival_curve_by_sex_job, survival.SURVIVAL_CURVE_BY_SEX_SQL),
