@@ -4,7 +4,6 @@ from demografia.sources.tables import (
     EPISODE_EXPORT_SCHEMA,
     EPISODE_UPDATE_SCHEMA,
     PERSON_FORM_SCHEMA,
-    read_episode_csv,
     read_episode_export,
     read_episode_updates,
     read_person_forms,
@@ -15,7 +14,6 @@ __all__ = [
     "EPISODE_EXPORT_SCHEMA",
     "EPISODE_UPDATE_SCHEMA",
     "PERSON_FORM_SCHEMA",
-    "read_episode_csv",
     "read_episode_export",
     "read_episode_updates",
     "read_person_forms",

@@ -8,7 +8,6 @@ instead of inside a reader's type inference.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
     DoubleType,
@@ -92,26 +91,3 @@ def read_episode_updates(spark: SparkSession, source_dir: str) -> DataFrame:
 def read_person_forms(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forms submitted for scoring."""
     return spark.read.schema(PERSON_FORM_SCHEMA).parquet(table_path(source_dir, "person_forms"))
-
-
-def read_episode_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Episode export delivered as headed CSV, read with an all-text schema.
-
-    The key, the stale year column and the capture time are typed leniently
-    (junk becomes null) so the result has the parquet export's schema.
-    """
-    text_schema = StructType([StructField(f.name, StringType()) for f in EPISODE_EXPORT_SCHEMA])
-    raw = (
-        spark.read.option("header", True)
-        .option("mode", "PERMISSIVE")
-        .schema(text_schema)
-        .csv(path)
-    )
-    return raw.select(
-        *[
-            F.col(f.name).try_cast(f.dataType).alias(f.name)
-            if not isinstance(f.dataType, StringType)
-            else F.col(f.name)
-            for f in EPISODE_EXPORT_SCHEMA
-        ]
-    )

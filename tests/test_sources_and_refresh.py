@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from demografia.operators import cleaning, population, updates
 from demografia.plans.refresh import refresh_dashboard
-from demografia.sources.tables import read_episode_csv, read_episode_export, read_episode_updates
+from demografia.sources.csv_export import read_csv_export
+from demografia.sources.tables import read_episode_export, read_episode_updates
 from tests.edge_rows import edge_export
 from tests.oracle import normalised
 
@@ -17,7 +18,7 @@ def test_csv_export_cleans_like_parquet(spark, scratch_dir):
     raw = edge_export(spark)
     text = raw.select([F.col(c).cast("string").alias(c) for c in raw.columns])
     text.coalesce(1).write.option("header", True).csv(f"{scratch_dir}/export")
-    from_csv = read_episode_csv(spark, f"{scratch_dir}/export")
+    from_csv = read_csv_export(spark, f"{scratch_dir}/export").episodes
     assert from_csv.schema == raw.schema
     assert normalised(cleaning.clean_episodes(from_csv).collect()) == normalised(
         cleaning.clean_episodes(raw).collect()
