@@ -12,7 +12,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from demografia.functions.calendar import DEFAULT_AS_OF
-from demografia.operators import disclosure, households, migration, overview, projection, rates, structure
+from demografia.operators import (
+    disclosure,
+    hotspots,
+    households,
+    migration,
+    overview,
+    projection,
+    rates,
+    regions,
+    structure,
+)
 from demografia.operators import population as pop
 from demografia.plans.inputs import accepted, axis, cleaned, in_overview, in_window, selected_period, typed
 from demografia.session import dataset_folder, stored
@@ -222,6 +232,18 @@ def projected_pyramid_job(
     return projection.projected_pyramid(accepted(spark, source_dir), year)
 
 
+def multiregional_projection_job(
+    spark: SparkSession, source_dir: str, year: int = projection.DEFAULT_YEAR
+) -> DataFrame:
+    """Each bairro's population by age and sex up to twenty years after ``year``."""
+    return regions.multiregional_projection(accepted(spark, source_dir), year)
+
+
+def death_hotspots_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Areas with more deaths than the time people lived there explains."""
+    return hotspots.death_hotspots(cleaned(spark, source_dir))
+
+
 # --- Publication ------------------------------------------------------------
 
 

@@ -15,6 +15,7 @@ from demografia.sources.tables import read_episode_export, table_path
 from demografia.streaming import episodes as episode_streams
 from demografia.streaming import monitoring
 from demografia.streaming import updates as update_streams
+from demografia.streaming import visits
 
 
 def _folder(spark: SparkSession, source_dir: str, name: str) -> str:
@@ -100,3 +101,13 @@ def update_round_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
         query.awaitTermination()
     counts = monitoring.read_update_counts(spark, f"{folder}/counts", known)
     return counts.orderBy("round_no", "change")
+
+
+def overdue_visits_job(spark: SparkSession, source_dir: str, max_days: int = visits.MAX_DAYS) -> DataFrame:
+    """Episodes that went without a visit for more than ``max_days``, for field teams."""
+    folder = _folder(spark, source_dir, "overdue_visits")
+    query = visits.visits_stream(
+        spark, table_path(source_dir, "episode_updates"), f"{folder}/visits", f"{folder}/checkpoint"
+    )
+    query.awaitTermination()
+    return visits.overdue_visits(spark, f"{folder}/visits", max_days)

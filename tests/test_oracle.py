@@ -23,7 +23,7 @@ from demografia.operators import (
 from demografia.plans import dashboard, forecasting, modelling, register, streams
 from demografia.plans import survival as survival_jobs
 from demografia.streaming import episodes as episode_streams
-from demografia.streaming import monitoring
+from demografia.streaming import monitoring, visits
 from tests.oracle import assert_same, duckdb_connection
 
 CASES = [
@@ -80,6 +80,7 @@ CASES = [
     (streams.stream_parse_episodes_job, episode_streams.PARSED_EPISODES_SQL),
     (streams.stream_population_by_year_job, population.POPULATION_BY_YEAR_SQL),
     (streams.stream_apply_updates_job, updates.APPLY_EPISODE_UPDATES_SQL),
+    (streams.overdue_visits_job, visits.OVERDUE_VISITS_SQL),
     (streams.late_record_counts_job, monitoring.LATE_RECORD_COUNTS_SQL),
     (streams.update_round_counts_job, monitoring.UPDATE_ROUND_COUNTS_SQL),
 ]
