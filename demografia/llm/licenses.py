@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 # Characters that are no part of a word: ASCII other than letters and digits.
 GAP = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
+# Detections that are put into one array at a time.
+BLOCK = 256
+
 # Phrases that are counted wherever they stand.
 PHRASES = {
     "cc by": "cc-by",
@@ -151,12 +155,7 @@ def _places(words: Column, rule: Column) -> Column:
     blanks before it, less one.
     """
     pattern = F.concat(F.lit("(?<= )(?:"), rule["pattern"], F.lit(")(?= )"))
-    found = F.regexp_extract_all(words, pattern, F.lit(0))
-    between = F.split(words, pattern, -1)
-    start = F.struct(
-        F.lit(-1).alias("at"),
-        F.array().cast("array<struct<first:int,last:int,rank:int,label:string,weight:double,base:boolean>>").alias("out"),
-    )
+    none = F.array().cast("array<struct<first:int,last:int,rank:int,label:string,weight:double,base:boolean>>")
 
     def step(state: Column, pair: Column) -> Column:
         first = state["at"] + _blanks(pair["gap"])
@@ -171,12 +170,37 @@ def _places(words: Column, rule: Column) -> Column:
         )
         return F.struct(last.alias("at"), F.concat(state["out"], F.array(place)).alias("out"))
 
-    pairs = F.arrays_zip(found.alias("hit"), F.slice(between, 1, F.size(found)).alias("gap"))
-    return F.when(F.size(found) > 0, F.reduce(pairs, start, step)["out"]).otherwise(start["out"])
+    def next_block(done: Column, block: Column) -> Column:
+        start = F.struct(F.element_at(done, -1)["at"].alias("at"), none.alias("out"))
+        return F.concat(done, F.array(F.reduce(block, start, step)))
+
+    def located(hits: Column) -> Column:
+        gaps = F.slice(F.split(words, pattern, -1), 1, F.size(hits))
+        blocks = _once(F.arrays_zip(hits.alias("hit"), gaps.alias("gap")), _in_blocks)
+        start = F.array(F.struct(F.lit(-1).alias("at"), none.alias("out")))
+        return F.flatten(F.transform(F.reduce(blocks, start, next_block), lambda block: block["out"]))
+
+    return _once(
+        F.regexp_extract_all(words, pattern, F.lit(0)),
+        lambda hits: F.when(F.size(hits) > 0, located(hits)).otherwise(none),
+    )
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing the value once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _in_blocks(items: Column) -> Column:
+    """A filled array in pieces of ``BLOCK``. An array is copied to add an item, so long
+    ones are built piece by piece."""
+    numbers = F.sequence(F.lit(0), F.floor((F.size(items) - 1) / BLOCK).cast("int"))
+    return F.transform(numbers, lambda i: F.slice(items, i * BLOCK + 1, BLOCK))
 
 
 def _outermost(places: Column) -> Column:
-    """Drop detections whose words lie within those of another one.
+    """Labels and weights of the detections whose words don't lie within those of
+    another one, each once.
 
     Sorted by first word, longest first, then by rank, a detection is inside an
     earlier one exactly if it ends no later than all of them so far.
@@ -195,7 +219,7 @@ def _outermost(places: Column) -> Column:
         kept = F.struct(p["label"].alias("label"), p["weight"].alias("weight"))
         return F.when(
             -p["col2"] > state["end"],
-            F.struct((-p["col2"]).alias("end"), F.concat(state["out"], F.array(kept)).alias("out")),
+            F.struct((-p["col2"]).alias("end"), F.array_union(state["out"], F.array(kept)).alias("out")),
         ).otherwise(state)
 
     return F.reduce(ordered, start, step)["out"]
