@@ -8,12 +8,12 @@ rest, approximated by the kernel's values with a set of landmark texts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +32,7 @@ RIDGE = 0.1
 TEXTS_AT_ONCE = 64
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 def present_grams(text: str) -> np.ndarray:
@@ -133,7 +133,8 @@ def language(text: Column, model: LanguageModel) -> Column:
 
     The language with the highest value wins, the first by name of equal ones.
     Null texts, texts without a letter, and all texts under a model fitted on
-    nothing are ``und`` with score 0. Whole texts are used, however long.
+    nothing are ``und`` with score 0; numerals like ``½`` are no letters. Whole texts
+    are used, however long. Each row gets its own answer, also a repeated one.
     """
 
     @F.pandas_udf("lang string, score double, letter boolean")

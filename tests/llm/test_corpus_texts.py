@@ -209,6 +209,8 @@ def test_texts_without_letters_have_no_language(odd_docs, odd_rows):
     assert len(found) == len(odd_rows)
     for row in found:
         assert row.f.lang == ("en" if any(c.isalpha() for c in texts[row.doc_id]) else "und")
+    numerals = odd_docs.select(language.language(F.lit("½ ² ①"), model).alias("f")).first()
+    assert (numerals.f.lang, numerals.f.letter) == ("und", False)
     untrained = language.train(odd_docs.limit(0))
     assert odd_docs.select(language.language(F.col("text"), untrained)["lang"]).distinct().count() == 1
 
