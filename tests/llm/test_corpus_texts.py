@@ -234,20 +234,52 @@ def test_base_scores(odd_docs, odd_rows, monkeypatch):
         assert row.score < 0
 
 
-def test_model_beats_word_counts_on_held_out_texts():
+def test_scores_are_those_of_a_plain_loop_and_probabilities_add_up(odd_docs, odd_rows, monkeypatch):
+    for name, value in {"FREQUENT": 12, "MIN_COUNT": 3, "CONTEXTS": 8}.items():
+        monkeypatch.setattr(language_model, name, value)
+    learn = F.col("doc_id") % 2 == 0
+    unlisted, _, _, tables = language_model.train(odd_docs.filter(learn))
+    counts = {w: round(10 ** tables.logs[i]) - 1 for w, i in tables.number.items()}
+    vectors = {w: tables.target[i] for w, i in tables.number.items() if i < len(tables.target)}
+    for row in unlisted.collect():
+        word = row.word.encode()
+        counts[word] = row["count"]
+        if row.vector is not None:
+            vectors[word] = np.array(row.vector)
+    assert set(vectors) == {w for w, n in counts.items() if n >= 3}
+    assert len(vectors) > len(tables.target)  # some words with a vector are joined
+
+    def log_probability(word: bytes, context: int) -> float:
+        if word in vectors:
+            return (tables.context[context] @ vectors[word] - tables.norm[context]) / math.log(10)
+        return tables.rest[context] + math.log10(counts.get(word, 0) + 1)
+
+    for context in range(8):
+        words = [*counts, b"a word never seen"]
+        assert sum(10 ** log_probability(w, context) for w in words) == pytest.approx(1, abs=1e-4)
+    texts = {r[0]: r[1] for r in odd_rows}
+    for row in language_model.score_documents(odd_docs, learn).collect():
+        words = language_model.tokens(texts[row.doc_id])
+        score = 0.0
+        for before, word in zip([words[-1], *words], words):
+            context = tables.kind[tables.number[before]] if before in tables.number else 0
+            score += log_probability(word, context)
+        assert row.score == pytest.approx(score, rel=1e-3)
+
+
+def test_model_beats_word_counts_on_held_out_texts(spark):
     """Words of this made-up language follow each other in a fixed pattern."""
     rng = np.random.default_rng(1)
-    size = language_model.CLASSES
-    counts = np.zeros((2, size, size))
-    word = 0
-    for i in range(60_000):
-        following = (word * 3 + rng.integers(0, 4)) % 50
-        counts[i % 2, word, following] += 1
-        word = following
-    follow = language_model.train_vectors(counts[0])
-    assert np.allclose((10.0**follow).sum(axis=1), 1, atol=1e-3)
-    unigram = np.log10((counts[0].sum(axis=0) + 1) / (counts[0].sum() + size))
-    assert (counts[1] * follow).sum() > 0.7 * (counts[1] * unigram).sum()
+    rows = []
+    for i in range(300):
+        words = [int(rng.integers(50))]
+        while len(words) < 200:
+            words.append((words[-1] * 3 + int(rng.integers(4))) % 50)
+        rows.append((i, " ".join(f"w{w}" for w in words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = language_model.score_documents(docs, F.col("doc_id") % 2 == 0).filter("held_out").collect()
+    assert len(found) == 150
+    assert sum(r.score for r in found) > 0.8 * sum(r.base_score for r in found)
 
 
 def test_empty_tables(no_docs, ranks):
