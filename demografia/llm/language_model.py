@@ -87,11 +87,13 @@ def count_neighbours(docs: DataFrame, top: pd.DataFrame, number: dict[bytes, int
 
     Returns word, class (its own kind of context, else 0), total and before: how
     often each kind of context precedes it. A text is preceded by an end.
-    Words of the table that are too rare for a vector are counted together, as null.
+    Words known to be too rare for a vector are counted together, as null.
     """
     own = int((top["count"] >= MIN_COUNT).sum())
     kinds = min(own, CONTEXTS - 1)
     names = [*top["word"][:own], None]
+    # Then no other word, unless too long for the table, can have a vector.
+    complete = own < len(top)
     shared = docs.sparkSession.sparkContext.broadcast((number, names))
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -101,10 +103,12 @@ def count_neighbours(docs: DataFrame, top: pd.DataFrame, number: dict[bytes, int
             keys = []
             for text in batch["text"]:
                 words = tokens(text)
-                ids = np.array([places.get(w, -1) for w in words])
+                ids = np.fromiter((places.get(w, -1) for w in words), np.int64, len(words))
                 before = np.r_[ids[-1], ids[:-1]]
-                unlisted = np.flatnonzero(ids < 0)
-                ids = np.minimum(ids, own)
+                unlisted = np.flatnonzero(ids < 0).tolist()
+                if complete:
+                    unlisted = [i for i in unlisted if len(words[i]) > FREQUENT_BYTES]
+                ids[(ids < 0) | (ids > own)] = own
                 ids[unlisted] = [own + 1 + others.setdefault(words[i], len(others)) for i in unlisted]
                 keys.append(ids * CONTEXTS + np.where(before < kinds, before + 1, 0))
             if not keys:
