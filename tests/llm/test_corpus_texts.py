@@ -282,6 +282,15 @@ def test_model_beats_word_counts_on_held_out_texts(spark):
     assert sum(r.score for r in found) > 0.8 * sum(r.base_score for r in found)
 
 
+def test_scores_with_nothing_to_learn_from(odd_docs, odd_rows):
+    found = language_model.score_documents(odd_docs, F.lit(False)).collect()
+    assert len(found) == len(odd_rows)
+    for row in found:
+        assert row.held_out and row.n_known == row.train_tokens == 0
+        assert row.base_score == 0
+        assert row.score == pytest.approx(0, abs=1e-6)
+
+
 def test_empty_tables(no_docs, ranks):
     assert simhash.near_duplicates(no_docs).count() == 0
     assert language_model.score_documents(no_docs, F.lit(True)).count() == 0
