@@ -16,6 +16,7 @@ from demografia.operators import (
     disclosure,
     hotspots,
     households,
+    margins,
     migration,
     overview,
     projection,
@@ -256,3 +257,15 @@ def public_extract_job(
     path = dataset_folder(spark, source_dir, "public_extract")
     extract.write.mode("overwrite").parquet(path)
     return spark.read.schema(extract.schema).parquet(path)
+
+
+def published_margins_job(
+    spark: SparkSession, source_dir: str, k: int = disclosure.MIN_PEOPLE
+) -> DataFrame:
+    """Yearly resident counts by sex, age and bairro with all their totals, from which
+    no count below ``k`` can be worked out. Written apart from the register."""
+    counts = margins.resident_counts(typed(spark, source_dir), axis(spark, source_dir))
+    table = margins.published_margins(counts, k)
+    path = dataset_folder(spark, source_dir, "published_margins")
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
