@@ -12,9 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import time
-import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +19,10 @@ from pyspark.sql import functions as F
 from demografia.models import boosted, death, evaluation, features, moves
 from demografia.operators.households import household_sizes
 from demografia.plans.inputs import cleaned, selected_period, typed
-from demografia.session import dataset_folder, path_exists, path_version, stored
+from demografia.plans.publishing import latest_published, publish
+from demografia.session import dataset_folder, path_version, stored
 from demografia.sources.tables import read_person_forms, table_path
 
-PUBLISHED = "folder string, published_at double"
-
 
 def _model_path(spark: SparkSession, source_dir: str, name: str, *settings: object) -> str:
     """Folder of a model fitted on the export as it is now, with its settings."""
@@ -35,25 +31,6 @@ def _model_path(spark: SparkSession, source_dir: str, name: str, *settings: obje
     return dataset_folder(spark, source_dir, "models", name, key)
 
 
-def publish_model(spark: SparkSession, path: str, save: Callable[[str], None]) -> None:
-    """Save a model in a new folder under ``path``, then list it as complete.
-
-    Readers take the latest one listed, so they never see half a model."""
-    folder = uuid.uuid4().hex
-    save(f"{path}/{folder}")
-    row = spark.createDataFrame([(folder, time.time())], PUBLISHED)
-    row.coalesce(1).write.mode("append").json(f"{path}/published")
-
-
-def published_model(spark: SparkSession, path: str) -> str | None:
-    """Folder of the latest complete model under ``path``, if there is one."""
-    if not path_exists(spark, f"{path}/published"):
-        return None
-    listed = spark.read.schema(PUBLISHED).json(f"{path}/published")
-    latest = listed.orderBy(F.desc("published_at")).first()
-    return f"{path}/{latest['folder']}" if latest else None
-
-
 def _boosted_rows(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
     clean = cleaned(spark, source_dir)
     return boosted.age_model_rows(clean) if kind == "age" else boosted.birth_model_rows(clean)
@@ -63,13 +40,13 @@ def train_boosted(spark: SparkSession, source_dir: str, kind: str):
     """Fit and save the age or birth model; returns (model, assembled rows)."""
     path = _model_path(spark, source_dir, kind)
     fitted, data = boosted.fit_boosted(kind, _boosted_rows(spark, source_dir, kind))
-    publish_model(spark, path, lambda folder: boosted.save(fitted, spark, folder))
+    publish(spark, path, lambda folder: boosted.save(fitted, spark, folder))
     return fitted, data
 
 
 def boosted_model(spark: SparkSession, source_dir: str, kind: str) -> boosted.BoostedModel:
     """The saved age or birth model of the present export, fitted if missing."""
-    folder = published_model(spark, _model_path(spark, source_dir, kind))
+    folder = latest_published(spark, _model_path(spark, source_dir, kind))
     return boosted.load(spark, folder) if folder else train_boosted(spark, source_dir, kind)[0]
 
 
@@ -88,13 +65,13 @@ def train_death(spark: SparkSession, source_dir: str, year: int | None = None, h
     """Fit and save the death model; returns (model, filled rows)."""
     path = _death_path(spark, source_dir, year, half)
     model, data, fitted = death.fit_death_model(_death_rows(spark, source_dir, year, half))
-    publish_model(spark, path, lambda folder: death.save(model, fitted, spark, folder))
+    publish(spark, path, lambda folder: death.save(model, fitted, spark, folder))
     return model, data
 
 
 def death_model(spark: SparkSession, source_dir: str) -> death.DeathModel:
     """The saved death model of the present export, fitted if missing."""
-    folder = published_model(spark, _death_path(spark, source_dir, None, 1))
+    folder = latest_published(spark, _death_path(spark, source_dir, None, 1))
     return death.load(spark, folder) if folder else train_death(spark, source_dir)[0]
 
 
@@ -208,7 +185,7 @@ def move_out_risk_job(
         model.save(f"{folder}/model")
         moves.separation(scored).write.parquet(f"{folder}/separation")
 
-    publish_model(spark, _model_path(spark, source_dir, "move_out", as_of), save)
+    publish(spark, _model_path(spark, source_dir, "move_out", as_of), save)
     return scored
 
 
@@ -216,7 +193,7 @@ def move_out_separation(
     spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2022, 12, 31)
 ) -> DataFrame:
     """Movers, stayers and AUC of the latest ``move_out_risk_job`` for that day."""
-    folder = published_model(spark, _model_path(spark, source_dir, "move_out", as_of))
+    folder = latest_published(spark, _model_path(spark, source_dir, "move_out", as_of))
     if folder is None:
         raise ValueError(f"no move-out model for {as_of}: run move_out_risk_job first")
     return spark.read.parquet(f"{folder}/separation")

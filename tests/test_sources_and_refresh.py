@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from demografia.operators import cleaning, population, updates
-from demografia.plans.refresh import refresh_dashboard
+from demografia.plans import refresh
+from demografia.plans.refresh import dashboard_table, refresh_dashboard
 from demografia.sources.csv_export import read_csv_export
 from demografia.sources.tables import read_episode_export, read_episode_updates
 from tests.edge_rows import edge_export
@@ -53,7 +54,19 @@ def test_refresh_series_uses_current_episodes(spark, refreshed):
     assert summary["current_episodes"][0] == current.count()
 
 
-def test_refresh_rerun_replaces_output(spark, refreshed):
+def test_a_failed_refresh_leaves_the_last_one(spark, refreshed, monkeypatch):
     source, summary = refreshed
+
+    def shown():
+        return normalised(dashboard_table(spark, source, "population_by_year").collect())
+
+    before = shown()
+    assert before == normalised(spark.read.parquet(summary["population_by_year"][1]).collect())
+    export = edge_export(spark).limit(0)
+    monkeypatch.setattr(refresh, "read_episode_export", lambda *_: export)
+    with pytest.raises(ValueError, match="no accepted episodes"):
+        refresh_dashboard(spark, source, fit_models=False)
+    assert shown() == before
+    monkeypatch.setattr(refresh, "read_episode_export", lambda *_: edge_export(spark))
     again = {r.table: r.rows for r in refresh_dashboard(spark, source, fit_models=False).collect()}
-    assert again == {k: v[0] for k, v in summary.items()}
+    assert set(again) == set(summary) and shown() != before
