@@ -14,7 +14,6 @@ import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from demografia.models import boosted, death, evaluation, features, moves
 from demografia.operators.households import household_sizes
