@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,10 @@ from pyspark.sql import functions as F
 from demografia.llm.common import SPACES
 from demografia.session import storage_root, stored
 
+# Texts in a bucket of an index made for one corpus: about 135 MB.
+BUCKET_ROWS = 3_000_000
+MIN_BUCKETS = 16
+
 
 def text_digest(text: Column) -> Column:
     """SHA-256 of the text without its whitespace, as 32 bytes."""
@@ -28,7 +33,7 @@ class DigestIndex:
     index each (about 45 bytes a text). One job may append at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = MIN_BUCKETS) -> None:
         self.spark = spark
         self.buckets = buckets
         self.table = "digests_" + hashlib.sha1(folder.encode("utf-8")).hexdigest()
@@ -87,8 +92,17 @@ class DigestIndex:
         return self.spark.table(self.table)
 
 
-def deduplicate(docs: DataFrame, buckets: int = 16) -> DataFrame:
-    """``DigestIndex.add`` on a new index, for a corpus that stands alone."""
+def deduplicate(docs: DataFrame, buckets: int | None = None) -> DataFrame:
+    """``DigestIndex.add`` on a new index, for a corpus that stands alone.
+
+    Unless given, the number of buckets follows from the number of documents. The
+    index leaves the catalog again; the result still reads its files.
+    """
     spark = docs.sparkSession
+    if buckets is None:
+        buckets = max(MIN_BUCKETS, math.ceil(docs.count() / BUCKET_ROWS))
     folder = f"{storage_root(spark)}/demografia/digests/{uuid.uuid4().hex}"
-    return DigestIndex(spark, folder, buckets).add(docs)
+    index = DigestIndex(spark, folder, buckets)
+    verdicts = index.add(docs)
+    spark.sql(f"DROP TABLE {index.table}")
+    return verdicts
