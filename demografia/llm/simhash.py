@@ -7,7 +7,6 @@ their fingerprints differ in a few bits, found by a self-join of a binary trie.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,9 +25,6 @@ BITS_AT_ONCE = 1 << 16
 # Node pairs of the trie that are followed at a time.
 PAIRS_AT_ONCE = 1 << 20
 
-# Fingerprints that one task joins, at most, before they are split further.
-GROUP_SIZE = 1 << 20
-
 
 def text_fingerprint(text: str | None, shingle_words: int, seed: int = 42) -> int:
     """SimHash of a text as an unsigned 64-bit number.
@@ -148,18 +144,7 @@ def _split(values: np.ndarray, start: np.ndarray, end: np.ndarray, level: int) -
     return low
 
 
-def _turned(value: Column, depth: int, bits: int) -> Column:
-    """``value`` with all but its first ``depth`` bits rotated left by ``bits``."""
-    if not bits:
-        return value
-    rest = 64 - depth
-    mask = F.lit((1 << rest) - 1 if depth else -1)
-    low = value.bitwiseAND(mask)
-    turned = F.shiftleft(low, bits).bitwiseOR(F.shiftrightunsigned(low, rest - bits))
-    return value.bitwiseAND(F.bitwise_not(mask)).bitwiseOR(turned.bitwiseAND(mask))
-
-
-def near_links(prints: DataFrame, max_bits: int, group_size: int = GROUP_SIZE) -> DataFrame:
+def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links (a, b) that connect all nodes whose fingerprints are close.
 
     ``prints`` has one row (print, node) per distinct fingerprint. Of
@@ -168,42 +153,18 @@ def near_links(prints: DataFrame, max_bits: int, group_size: int = GROUP_SIZE) -
     task that owns the value of that piece. There the trie below the piece is
     joined with itself. Fingerprints already connected in a task need no more
     links: at most one link per fingerprint and piece is returned.
-
-    More than ``group_size`` fingerprints with the same piece are split in the same
-    way by the pieces of their other bits, so no task gets them all.
     """
     pieces = max_bits + 1
-    group = ["piece", "top"]
-    depth = 0
-    found = []
-    waiting = prints.select(F.lit(0).cast("long").alias("piece"), F.col("print").alias("value"), "node")
-    while waiting is not None:
-        width = (64 - depth) // pieces
-        turned = [
-            F.struct(
-                (F.col("piece") * pieces + i).alias("piece"),
-                _turned(F.col("value"), depth, i * width).alias("value"),
-            )
-            for i in range(pieces)
-        ]
-        depth += width
-        rows = (
-            waiting.select("node", F.explode(F.array(*turned)).alias("t"))
-            .select("t.piece", "t.value", "node")
-            .withColumn("top", F.shiftrightunsigned("value", 64 - depth))
+    depth = 64 // pieces
+    turned = [
+        F.struct(
+            F.lit(i).alias("piece"),
+            F.shiftleft("print", i * depth)
+            .bitwiseOR(F.shiftrightunsigned("print", 64 - i * depth) if i else F.lit(0))
+            .alias("value"),
         )
-        waiting = None
-        if 64 - depth >= pieces:
-            large = stored(rows.groupBy(*group).count().filter(F.col("count") > group_size).select(*group))
-            if not large.isEmpty():
-                waiting = stored(rows.join(large, group, "left_semi").select("piece", "value", "node"))
-                rows = rows.join(large, group, "left_anti")
-        found.append(_links_in_groups(rows, depth, max_bits))
-    return reduce(DataFrame.union, found)
-
-
-def _links_in_groups(rows: DataFrame, depth: int, max_bits: int) -> DataFrame:
-    """Links between close values that share ``piece`` and their first ``depth`` bits."""
+        for i in range(pieces)
+    ]
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         none = pd.DataFrame({"piece": [], "value": [], "node": []}, dtype="int64")
@@ -217,7 +178,10 @@ def _links_in_groups(rows: DataFrame, depth: int, max_bits: int) -> DataFrame:
             yield pd.DataFrame({"a": nodes[linked], "b": nodes[roots[linked]]})
 
     return (
-        rows.repartition("piece", "top")
+        prints.select("node", F.explode(F.array(*turned)).alias("t"))
+        .select("t.piece", "t.value", "node")
+        .withColumn("top", F.shiftrightunsigned("value", 64 - depth))
+        .repartition("piece", "top")
         .select("piece", "value", "node")
         .mapInPandas(links, "a long, b long")
     )

@@ -83,26 +83,6 @@ def test_close_fingerprints_are_connected(spark):
         assert {i: found.get(i, i) for i in prints} == plain_components(prints, bits)
 
 
-def test_large_groups_are_split(spark):
-    """Fingerprints that mostly share their first bits, also when few fit a task."""
-    rng = random.Random(8)
-    values = {rng.getrandbits(44) | rng.choice([0, 1 << 63]) for _ in range(60)} | {0, (1 << 64) - 1}
-    for value in list(values):
-        for _ in range(3):
-            for _ in range(rng.choice([2, 3, 4])):
-                value ^= 1 << rng.randrange(64)
-            values.add(value)
-    prints = dict(enumerate(sorted(values)))
-    table = spark.createDataFrame(
-        [(v - (1 << 64) if v >> 63 else v, i) for i, v in prints.items()], "print long, node long"
-    )
-    expected = plain_components(prints, 3)
-    for size in (40, 2):
-        links = simhash.near_links(table, 3, group_size=size)
-        found = {r.node: r.component for r in components.connected_components(links).collect()}
-        assert {i: found.get(i, i) for i in prints} == expected
-
-
 def test_many_node_pairs_are_followed_in_parts(monkeypatch):
     values = np.array(sorted({x * 2654435761 % (1 << 20) for x in range(3000)}), dtype=np.uint64)
     whole = simhash.trie_links(values, 16, 2)
