@@ -55,6 +55,18 @@ def test_errors_equal_their_sum_over_all_earlier_rows(spark):
     assert exits.exit_incidence(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_incidence_of_millions_of_people(spark):
+    n = 2_200_000  # its cube exceeds a bigint
+    people = spark.range(n).selectExpr(
+        "date '2020-01-01' as start_date",
+        "date_add(date '2020-01-02', int(id % 2)) as end_date",
+        "if(id % 2 = 0, 'DTH', 'EXT') as end_type",
+    )
+    first, last = exits.exit_incidence(people).collect()
+    assert (first.at_risk, first.deaths, last.at_risk, last.migrations) == (n, n // 2, n // 2, n // 2)
+    assert first.death_error == pytest.approx(math.sqrt(0.25 / n)) and last.staying == 0
+
+
 def test_spells_give_the_size_of_every_day(spark):
     rng = random.Random(6)
     first = D(2020, 1, 1)
