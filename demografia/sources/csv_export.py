@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from demografia.session import stored
 from demografia.sources.tables import EPISODE_EXPORT_SCHEMA, table_path
@@ -49,44 +50,46 @@ def read_csv_export(spark: SparkSession, path: str) -> CsvExport:
     all columns and no others (``header``), or if its episode_id, year or recorded_at
     can't be read (``value``).
     """
+    fields = EPISODE_EXPORT_SCHEMA.fields
     names = EPISODE_EXPORT_SCHEMA.names
     cells = [f"c{i}" for i in range(len(names))]
     schema = ", ".join(f"{c} string" for c in [*cells, "line"])
+    texts = [F.when(F.col(c) == EMPTY, "").otherwise(F.col(c)) for c in cells]
     rows = stored(
         spark.read.options(**FORMAT)
         .schema(schema)
         .csv(path)
-        .select(F.col("_metadata.file_path").alias("file"), F.array(*cells).alias("cells"), "line")
+        .select(F.col("_metadata.file_path").alias("file"), F.array(*texts).alias("cells"), "line")
+    )
+    sorted_names = F.sort_array("cells") == F.array(*map(F.lit, sorted(names)))
+    is_header = F.coalesce(F.get("cells", F.lit(0)).isin(names) & sorted_names, F.lit(False))
+    # Where each column stands, found once for each file and not for each line.
+    places = [F.array_position("names", name).cast("int").alias(f"at_{name}") for name in names]
+    headers = stored(
+        rows.filter(is_header).groupBy("file").agg(F.max("cells").alias("names")).select("file", *places)
     )
-    is_header = F.coalesce(F.sort_array("cells") == F.array(*map(F.lit, sorted(names))), F.lit(False))
-    headers = rows.filter(is_header).groupBy("file").agg(F.max("cells").alias("names"))
 
     def value(name: str) -> Column:
-        text = F.try_element_at("cells", F.array_position("names", name).cast("int"))
-        return F.when(text == EMPTY, "").otherwise(text)
+        return F.get("cells", F.col(f"at_{name}") - 1)
 
-    texts = F.struct(*[value(name).alias(name) for name in names]).alias("texts")
-    typed = F.struct(
-        *[F.col(f"texts.{f.name}").try_cast(f.dataType).alias(f.name) for f in EPISODE_EXPORT_SCHEMA]
-    ).alias("typed")
+    typed = [value(f.name).try_cast(f.dataType).alias(f.name) for f in fields]
     unread = [
-        F.col(f"texts.{f.name}").isNotNull() & F.col(f"typed.{f.name}").isNull() for f in EPISODE_EXPORT_SCHEMA
+        value(f.name).isNotNull() & F.col(f.name).isNull() for f in fields if f.dataType != StringType()
     ]
     reason = (
         F.when(F.col("line").isNotNull(), "width")
-        .when(F.col("names").isNull(), "header")
+        .when(F.col(f"at_{names[0]}").isNull(), "header")
         .when(F.greatest(*unread), "value")
     )
     checked = (
         rows.filter(~is_header)
-        .join(headers, "file", "left")
-        .select("file", "cells", "names", "line", texts)
-        .select("*", typed)
-        .select("file", "cells", "line", "typed", reason.alias("reason"))
+        .join(F.broadcast(headers), "file", "left")
+        .select("*", *typed)
+        .withColumn("reason", reason)
     )
     line = F.coalesce("line", F.array_join("cells", ",", ""))
     return CsvExport(
-        checked.filter("reason is null").select("typed.*"),
+        checked.filter("reason is null").select(*names),
         checked.filter("reason is not null").select("file", "reason", line.alias("line")),
     )
 

@@ -46,6 +46,14 @@ def test_files_with_columns_in_any_order_come_back_unchanged(spark, scratch_dir,
     assert export.misfits.count() == 0
 
 
+def test_columns_are_looked_up_once_for_each_file(spark, scratch_dir, csv_rows):
+    folder = Path(scratch_dir, "export")
+    folder.mkdir()
+    csv_file(folder / "a.csv", NAMES, csv_rows)
+    plan = read_csv_export(spark, str(folder)).episodes._jdf.queryExecution().executedPlan().toString()
+    assert "array_position" not in plan and "SortMergeJoin" not in plan
+
+
 def test_lines_that_do_not_fit_are_set_aside(spark, scratch_dir, csv_rows):
     folder = Path(scratch_dir, "export")
     folder.mkdir()
