@@ -12,16 +12,16 @@ only those; a year stays on the axis even when nobody is resident on its
 
 Mid-year series avoid a range join of episodes against years: each episode
 is expanded to exactly the census years it covers (an equi-join form), so
-the work is proportional to person-years, and the distinct count is a
-two-level aggregate (``(year, perm_id)`` first), which spreads a hot year or
-bairro over all reducers.
+the work is proportional to person-years. Exact counts leave out the years that
+an earlier episode of the same person covers before they expand, so they need
+no memory of the people already counted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -55,15 +55,20 @@ def axis_frame(spark: SparkSession, axis: list[int]) -> DataFrame:
     return F.broadcast(spark.createDataFrame([(y,) for y in axis], schema))
 
 
-def census_years(start: Column, end: Column, first_year: int, last_year: int) -> Column:
-    """Array of the census years ``y`` in ``[first_year, last_year]`` on whose
-    1 July the episode is resident; null when there are none."""
+def census_range(start: Column, end: Column, first_year: int, last_year: int) -> tuple[Column, Column]:
+    """First and last year in ``[first_year, last_year]`` on whose 1 July the
+    episode is resident; the first is greater when there are none."""
     first_cover = F.year(start) + (start > census_day(F.year(start))).cast("int")
     last_cover = F.when(end.isNull(), F.lit(last_year)).otherwise(
         F.year(end) - (end <= census_day(F.year(end))).cast("int")
     )
-    lo = F.greatest(first_cover, F.lit(first_year))
-    hi = F.least(last_cover, F.lit(last_year))
+    return F.greatest(first_cover, F.lit(first_year)), F.least(last_cover, F.lit(last_year))
+
+
+def census_years(start: Column, end: Column, first_year: int, last_year: int) -> Column:
+    """Array of the census years ``y`` in ``[first_year, last_year]`` on whose
+    1 July the episode is resident; null when there are none."""
+    lo, hi = census_range(start, end, first_year, last_year)
     # sequence() counts down when lo > hi, so guard the empty case.
     return F.when(lo <= hi, F.sequence(lo, hi))
 
@@ -84,6 +89,29 @@ def resident_person_years(episodes: DataFrame, axis: list[int], *keys: str) -> D
     return expanded.join(axis_frame(spark, axis), "year", "left_semi")
 
 
+def distinct_person_years(episodes: DataFrame, axis: list[int], *keys: str) -> DataFrame:
+    """``resident_person_years`` without repeats, for exact counts of people.
+
+    A person's stays are put in order, and each adds only the years after those
+    already covered.
+    """
+    if not axis:
+        return resident_person_years(episodes, axis, *keys)
+    first, last = census_range(F.col("start_date"), F.col("end_date"), axis[0], axis[-1])
+    stays = episodes.filter(F.col("perm_id").isNotNull()).select(
+        *keys, "perm_id", first.alias("first"), last.alias("last")
+    )
+    earlier = Window.partitionBy(*keys, "perm_id").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    added = (
+        stays.filter("first <= last")
+        .withColumn("first", F.greatest("first", F.max("last").over(earlier) + 1))
+        .filter("first <= last")
+    )
+    return added.select(
+        *keys, "perm_id", F.explode(F.sequence("first", "last")).alias("year")
+    ).join(axis_frame(episodes.sparkSession, axis), "year", "left_semi")
+
+
 def population_by_year(episodes: DataFrame, axis: list[int] | None = None) -> DataFrame:
     """Distinct people resident on 1 July of each axis year, ascending.
 
@@ -91,9 +119,9 @@ def population_by_year(episodes: DataFrame, axis: list[int] | None = None) -> Da
     """
     axis = census_axis(episodes) if axis is None else axis
     counts = (
-        resident_person_years(episodes, axis)
+        distinct_person_years(episodes, axis)
         .groupBy("year")
-        .agg(F.count_distinct("perm_id").alias("total_population"))
+        .agg(F.count("*").alias("total_population"))
     )
     return _zero_filled(episodes.sparkSession, axis, counts, "total_population")
 

@@ -4,6 +4,8 @@ over the export, not a scan per year."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from demografia.plans import dashboard, register
@@ -49,3 +51,14 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     df = dashboard.household_sizes_job(spark, f"{data_dir}/sf0.001")
     plan = _plan(df)
     assert "ReadSchema: struct<perm_id:string,household:string,start_date:string,end_date:string>" in plan
+
+
+COUNTS_OF_PEOPLE = [
+    dashboard.crude_rates_by_year_job,
+]
+
+
+@pytest.mark.parametrize("job", COUNTS_OF_PEOPLE, ids=[j.__name__ for j in COUNTS_OF_PEOPLE])
+def test_people_are_counted_without_a_table_of_them(spark, data_dir, job):
+    plan = _plan(job(spark, f"{data_dir}/sf0.001"))
+    assert "Window" in plan and not re.search(r"Aggregate\(keys=\[[^\]]*perm_id", plan)
