@@ -8,8 +8,10 @@ import re
 
 import pytest
 
+from demografia.operators.overview import overview_all_periods
 from demografia.plans import dashboard, register
 from demografia.plans import survival as survival_jobs
+from demografia.plans.inputs import typed
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -62,3 +64,8 @@ COUNTS_OF_PEOPLE = [
 def test_people_are_counted_without_a_table_of_them(spark, data_dir, job):
     plan = _plan(job(spark, f"{data_dir}/sf0.001"))
     assert "Window" in plan and not re.search(r"Aggregate\(keys=\[[^\]]*perm_id", plan)
+
+
+def test_overview_counts_people_without_a_table_of_them(spark, data_dir):
+    episodes = typed(spark, f"{data_dir}/sf0.001")
+    assert not re.search(r"Aggregate\(keys=\[[^\]]*perm_id", _plan(overview_all_periods(episodes)))
