@@ -160,9 +160,9 @@ def bairro_population_by_year(episodes: DataFrame, axis: list[int] | None = None
     """
     axis = census_axis(episodes) if axis is None else axis
     return (
-        resident_person_years(episodes.filter(F.col("bairro").isNotNull()), axis, "bairro")
+        distinct_person_years(episodes.filter(F.col("bairro").isNotNull()), axis, "bairro")
         .groupBy("bairro", "year")
-        .agg(F.count_distinct("perm_id").alias("population"))
+        .agg(F.count("*").alias("population"))
     )
 
 
