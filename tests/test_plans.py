@@ -58,6 +58,7 @@ def test_scans_read_only_needed_columns(spark, data_dir):
 COUNTS_OF_PEOPLE = [
     dashboard.crude_rates_by_year_job,
     dashboard.bairro_rates_by_year_job,
+    dashboard.smoothed_bairro_rates_job,
 ]
 
 
