@@ -136,3 +136,10 @@ def test_probabilities_follow_the_counts():
     alike, unlike = [0, 0, 0, 0, 0, 0], [1, 2, 2, 2, 2, 1]
     found = linkage.match_probabilities(np.array([alike, unlike, [-1, *alike[1:]]]), np.array([100.0, 900.0, 10.0]))
     assert found[0] > 0.99 > 0.01 > found[1] and found[2] > 0.9
+
+
+def test_pairs_are_judged_where_they_are_formed(spark):
+    episodes = spark.createDataFrame(people(random.Random(3), 50), SCHEMA)
+    pairs = linkage.compared_pairs(linkage.profiles(episodes))
+    assert "Aggregate" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert pairs.count() == pairs.select("a", "b").distinct().count()
