@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from demografia.operators.cleaning import TYPED_EPISODES_SQL, type_episode_rows, with_reject_reason
-from demografia.operators.population import census_axis, resident_person_years
+from demografia.operators.population import census_axis, distinct_person_years
 from demografia.session import path_exists, stored
 from demografia.streaming.sources import episode_export_stream
 
@@ -134,13 +134,13 @@ def add_to_series(spark: SparkSession, folder: str, arrived: DataFrame, batch_id
     if path_exists(spark, f"{folder}/series"):
         totals = dict(read_population_series(spark, folder, before=batch_id).collect())
     new_years = sorted(set(census_axis(arrived)) - set(totals))
-    totals |= dict.fromkeys(new_years, 0)
 
-    found = resident_person_years(arrived, sorted(totals))
+    found = distinct_person_years(arrived, sorted(totals))
     if new_years:
-        earlier = episodes.filter(F.col("batch_id") < batch_id)
-        found = found.unionByName(resident_person_years(earlier, new_years))
-    found = stored(found.select("year", "perm_id").distinct())
+        known = episodes.filter(F.col("batch_id") <= batch_id)
+        found = found.unionByName(distinct_person_years(known, new_years))
+    found = stored(found.select("year", "perm_id"))
+    totals |= dict.fromkeys(new_years, 0)
     if path_exists(spark, f"{folder}/residents"):
         counted = spark.read.schema("year int, perm_id string, batch_id long").parquet(
             f"{folder}/residents"

@@ -3,6 +3,7 @@ order, re-deliveries, stops and restarts."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
@@ -164,3 +165,15 @@ def test_updates_may_arrive_before_their_episodes(spark, data_dir, scratch_dir):
     assert sum(r.updates for r in counts) == distinct.count()
     unknown = distinct.join(base, "episode_id", "left_anti").count()
     assert sum(r.unknown_episode for r in counts) == unknown
+
+
+def test_a_year_that_joins_later_counts_people_of_all_batches_once(spark, scratch_dir):
+    schema = "perm_id string, start_date date, end_date date, year int"
+
+    def arrive(batch_id, *stays):
+        rows = [(p, dt.date(y, 2, 1), end and dt.date(end, 8, 1), y) for p, y, end in stays]
+        episode_streams.add_to_series(spark, scratch_dir, spark.createDataFrame(rows, schema), batch_id)
+        return [tuple(r) for r in episode_streams.read_population_series(spark, scratch_dir).orderBy("year").collect()]
+
+    assert arrive(0, ("a", 2010, None), ("a", 2010, 2013), ("b", 2012, 2012)) == [(2010, 1), (2012, 2)]
+    assert arrive(1, ("a", 2011, None), ("b", 2011, 2012), ("c", 2010, 2011)) == [(2010, 2), (2011, 3), (2012, 2)]
