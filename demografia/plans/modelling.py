@@ -139,7 +139,7 @@ def birth_model_score_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def death_feature_matrix_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The death model's prepared features in long form."""
-    rows = _death_rows(spark, source_dir, None, 1)
+    rows = stored(_death_rows(spark, source_dir, None, 1))
     return death.feature_matrix(death.fit_statistics(rows), rows)
 
 
