@@ -49,6 +49,17 @@ def boosted_model(spark: SparkSession, source_dir: str, kind: str) -> boosted.Bo
     return boosted.load(spark, folder) if folder else train_boosted(spark, source_dir, kind)[0]
 
 
+def _evaluated_boosted(spark: SparkSession, source_dir: str, kind: str):
+    """The model and its assembled rows. A model fitted only now brings its rows
+    along, so that the episodes are cleaned once."""
+    folder = latest_published(spark, _model_path(spark, source_dir, kind))
+    if folder is None:
+        return train_boosted(spark, source_dir, kind)
+    fitted = boosted.load(spark, folder)
+    rows = features.with_episode_split(_boosted_rows(spark, source_dir, kind))
+    return fitted, fitted.prep.vectors(rows, ["episode_id", "label", "is_test"])
+
+
 def _death_rows(spark: SparkSession, source_dir: str, year: int | None, half: int) -> DataFrame:
     y = selected_period(spark, source_dir)[0] if year is None else year
     clean = cleaned(spark, source_dir)
@@ -119,9 +130,7 @@ def birth_model_train_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def birth_model_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Confusion cells of the birth model with per-class metrics."""
-    fitted = boosted_model(spark, source_dir, "birth")
-    rows = features.with_episode_split(_boosted_rows(spark, source_dir, "birth"))
-    data = fitted.prep.vectors(rows, ["episode_id", "label", "is_test"])
+    fitted, data = _evaluated_boosted(spark, source_dir, "birth")
     return evaluation.confusion_report(evaluation.confusion_counts(boosted.test_predictions(fitted, data)))
 
 

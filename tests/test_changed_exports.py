@@ -91,3 +91,12 @@ def test_exact_medians(spark):
     data = [(float(i % 7), None, 1.0) for i in range(20)] + [(None, None, 2.0)] * 20
     df = spark.createDataFrame(data, "a double, b double, c double")
     assert features.exact_medians(df, ["a", "b", "c"]) == {"a": 3.0, "b": None, "c": 1.5}
+
+
+@pytest.mark.parametrize("job", ["birth_model_report_job"])
+def test_a_model_fitted_for_its_report_cleans_the_episodes_once(spark, export, monkeypatch, job):
+    cleaned, calls = modelling.cleaned, []
+    monkeypatch.setattr(modelling, "cleaned", lambda *args: calls.append(args) or cleaned(*args))
+    first = rows(getattr(modelling, job)(spark, export))
+    assert len(calls) == 1
+    assert rows(getattr(modelling, job)(spark, export)) == first  # with the saved model
