@@ -86,10 +86,15 @@ def death_model(spark: SparkSession, source_dir: str) -> death.DeathModel:
 
 
 def _death_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Confusion counts of the death model on the held-out episodes."""
-    model = death_model(spark, source_dir)
-    rows = features.with_episode_split(_death_rows(spark, source_dir, None, 1))
-    data = model.prep.filled(rows, ["episode_id", "death_event", "is_test"])
+    """Confusion counts of the death model on the held-out episodes. A model fitted
+    only now brings its rows along, so that the episodes are cleaned once."""
+    folder = latest_published(spark, _death_path(spark, source_dir, None, 1))
+    if folder is None:
+        model, data = train_death(spark, source_dir)
+    else:
+        model = death.load(spark, folder)
+        rows = features.with_episode_split(_death_rows(spark, source_dir, None, 1))
+        data = model.prep.filled(rows, ["episode_id", "death_event", "is_test"])
     return evaluation.confusion_counts(death.test_predictions(model, data))
 
 
