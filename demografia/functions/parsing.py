@@ -47,7 +47,8 @@ def parse_iso_date(c: Column | str) -> Column:
     """Parse ``yyyy-MM-dd`` text to a date; anything else (including
     impossible dates such as 2015-02-30) becomes null."""
     c = _col(c)
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    # A cast takes a fraction of the time of a parser with a format.
+    return F.when(c.rlike(DATE_PATTERN), c.try_cast("date"))
 
 
 def is_number_text(c: Column | str) -> Column:

@@ -71,3 +71,7 @@ def test_people_are_counted_without_a_table_of_them(spark, data_dir, job):
 def test_overview_counts_people_without_a_table_of_them(spark, data_dir):
     episodes = typed(spark, f"{data_dir}/sf0.001")
     assert not re.search(r"Aggregate\(keys=\[[^\]]*perm_id", _plan(overview_all_periods(episodes)))
+
+
+def test_dates_are_read_without_a_format(spark, data_dir):
+    assert "gettimestamp" not in _plan(typed(spark, f"{data_dir}/sf0.001")).lower()
