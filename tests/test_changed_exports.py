@@ -93,7 +93,7 @@ def test_exact_medians(spark):
     assert features.exact_medians(df, ["a", "b", "c"]) == {"a": 3.0, "b": None, "c": 1.5}
 
 
-@pytest.mark.parametrize("job", ["birth_model_report_job", "death_model_report_job"])
+@pytest.mark.parametrize("job", ["birth_model_report_job", "death_model_report_job", "death_confusion_matrix_job"])
 def test_a_model_fitted_for_its_report_cleans_the_episodes_once(spark, export, monkeypatch, job):
     cleaned, calls = modelling.cleaned, []
     monkeypatch.setattr(modelling, "cleaned", lambda *args: calls.append(args) or cleaned(*args))
