@@ -75,27 +75,47 @@ class TokenPair:
             self.bytes_a[number] = token
         size = self.b.get_piece_size()
         self.bytes_b = [piece_bytes(self.b.id_to_piece(i), self.b.is_byte(i)) for i in range(size)]
-
-    def encode(self, text: str | None) -> tuple[list[int], list[int]]:
+        self.sizes_a, self.sizes_b = (np.array(list(map(len, x))) for x in (self.bytes_a, self.bytes_b))
+        # Every id as it is written before another id of its group, then as the last.
+        ids_a, ids_b = range(len(self.bytes_a)), range(size)
+        written = [b"%d," % i for i in ids_a] + [b"%d|" % i for i in ids_a]
+        written += [b"%d," % i for i in ids_b] + [b"%d;" % i for i in ids_b]
+        self.written = np.array(written, dtype=object)
+
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of " " + text by both. None for a text that is null or empty, or whose
         bytes one of them doesn't give back."""
+        nothing = np.empty(0, dtype=np.int64)
         if not text:
-            return [], []
+            return nothing, nothing
         whole = b" " + text.encode("utf-8")
         a, b = self.a.encode_ordinary(" " + text), self.b.encode(text)
         exact = all(
             b"".join(map(tokens.__getitem__, ids)) == whole for tokens, ids in ((self.bytes_a, a), (self.bytes_b, b))
         )
-        return (a, b) if exact else ([], [])
+        return (np.array(a, dtype=np.int64), np.array(b, dtype=np.int64)) if exact else (nothing, nothing)
 
-    def groups(self, a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
+    def groups(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of tokens of a and of b up to the end of each group."""
-        ends_a = np.cumsum([len(self.bytes_a[i]) for i in a]).tolist()
-        ends_b = np.cumsum([len(self.bytes_b[i]) for i in b]).tolist()
-        count_a = dict(zip(ends_a, range(1, len(a) + 1)))
-        count_b = dict(zip(ends_b, range(1, len(b) + 1)))
-        common = sorted(count_a.keys() & count_b.keys())
-        return [count_a[end] for end in common], [count_b[end] for end in common]
+        ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
+        if not len(a):
+            return ends_a, ends_b
+        # Both end with the text, so no end lies beyond.
+        cut_a, cut_b = np.zeros(ends_a[-1] + 1, dtype=bool), np.zeros(ends_a[-1] + 1, dtype=bool)
+        cut_a[ends_a] = cut_b[ends_b] = True
+        return np.flatnonzero(cut_b[ends_a]) + 1, np.flatnonzero(cut_a[ends_b]) + 1
+
+    def written_groups(self, a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> bytes:
+        """Groups as text, like ``5,17|8;3|4,9``: ids of a, then of b, in order."""
+        forms = np.empty(len(a) + len(b), dtype=np.int64)
+        forms_a, forms_b = a.copy(), b + 2 * len(self.bytes_a)
+        forms_a[cuts_a - 1] += len(self.bytes_a)
+        forms_b[cuts_b - 1] += len(self.bytes_b)
+        # Tokens of a follow those of b of all earlier groups, and the reverse.
+        sizes_a, sizes_b = np.diff(cuts_a, prepend=0), np.diff(cuts_b, prepend=0)
+        forms[np.arange(len(a)) + np.repeat(cuts_b - sizes_b, sizes_a)] = forms_a
+        forms[np.arange(len(b)) + np.repeat(cuts_a, sizes_b)] = forms_b
+        return b"".join(self.written[forms].tolist())[:-1]
 
 
 @lru_cache(2)
@@ -104,25 +124,12 @@ def token_pair(byte_level: bytes, pieces: bytes) -> TokenPair:
     return TokenPair(byte_level, pieces)
 
 
-def written_groups(a: list[int], b: list[int], cuts_a: list[int], cuts_b: list[int]) -> str:
-    """Groups as text, like ``5,17|8;3|4,9``: ids of a, then of b, in order."""
-    a, b = list(map(str, a)), list(map(str, b))
-    parts, i, j = [], 0, 0
-    for x, y in zip(cuts_a, cuts_b):
-        if x - i == 1 == y - j:
-            parts.append(f"{a[i]}|{b[j]}")
-        else:
-            parts.append(f"{','.join(a[i:x])}|{','.join(b[j:y])}")
-        i, j = x, y
-    return ";".join(parts)
-
-
 def linked_pairs(
-    a: list[int], b: list[int], cuts_a: list[int], cuts_b: list[int]
+    a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Different pairs of linked ids (a * 2^32 + b), ascending, and links of each."""
-    ids_a, ids_b = np.array(a, dtype=np.int64) << 32, np.array(b, dtype=np.int64)
-    cuts_a, cuts_b = np.array(cuts_a, dtype=np.int64), np.array(cuts_b, dtype=np.int64)
+    ids_a, ids_b = np.asarray(a, dtype=np.int64) << 32, np.asarray(b, dtype=np.int64)
+    cuts_a, cuts_b = np.asarray(cuts_a, dtype=np.int64), np.asarray(cuts_b, dtype=np.int64)
     sizes_a, sizes_b = np.diff(cuts_a, prepend=0), np.diff(cuts_b, prepend=0)
     # For each token of a: how many tokens of b it is linked with, and the first.
     partners = np.repeat(sizes_b, sizes_a)
@@ -146,13 +153,14 @@ def linked_pairs(
 
 
 def aligned_groups(text: Column, vocabularies: Vocabularies) -> Column:
-    """The groups of a text as ``written_groups`` gives them; '' without tokens."""
+    """The groups of a text as ``TokenPair.written_groups`` gives them; '' without tokens."""
 
     @F.pandas_udf("string")
     def align(texts: pd.Series) -> pd.Series:
         pair = token_pair(vocabularies.byte_level, vocabularies.pieces)
         tokens = map(pair.encode, texts)
-        return pd.Series([written_groups(a, b, *pair.groups(a, b)) for a, b in tokens], dtype=object)
+        written = [pair.written_groups(a, b, *pair.groups(a, b)) for a, b in tokens]
+        return pd.Series([x.decode() for x in written], dtype=object)
 
     return align(text)
 
@@ -194,7 +202,7 @@ def aligned_blocks(text: Column, vocabularies: Vocabularies) -> Column:
                 a, b = pair.encode(text)
                 cuts = pair.groups(a, b)
                 pairs, links = linked_pairs(a, b, *cuts)
-                groups = hashlib.sha256(written_groups(a, b, *cuts).encode()).hexdigest() if a else ""
+                groups = hashlib.sha256(pair.written_groups(a, b, *cuts)).hexdigest() if len(a) else ""
                 texts.append((len(a), len(b), len(cuts[0]), int(links.sum()), groups, pairs, links))
                 held += len(pairs)
                 if held >= BLOCK_PAIRS:
