@@ -62,7 +62,7 @@ def _evaluated_boosted(spark: SparkSession, source_dir: str, kind: str):
 
 def _death_rows(spark: SparkSession, source_dir: str, year: int | None, half: int) -> DataFrame:
     y = selected_period(spark, source_dir)[0] if year is None else year
-    clean = cleaned(spark, source_dir)
+    clean = cleaned(spark, source_dir, death.EPISODE_COLUMNS)
     return death.death_model_rows(clean, household_sizes(clean, y, half))
 
 
