@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -35,20 +35,11 @@ FORMAT = {
 
 @dataclass
 class CsvExport:
-    """``lines`` has all lines but the headers, with the columns of the register and, if
-    the line was set aside, the reason. ``episodes`` has the schema of the register;
-    ``misfits`` has the lines that were set aside, with file and reason."""
+    """``episodes`` has the schema of the register; ``misfits`` has the lines that were
+    set aside, with file and reason."""
 
-    lines: DataFrame
-
-    @property
-    def episodes(self) -> DataFrame:
-        return self.lines.filter("reason is null").select(*EPISODE_EXPORT_SCHEMA.names)
-
-    @property
-    def misfits(self) -> DataFrame:
-        line = F.coalesce("line", F.array_join("cells", ",", ""))
-        return self.lines.filter("reason is not null").select("file", "reason", line.alias("line"))
+    episodes: DataFrame
+    misfits: DataFrame
 
 
 def read_csv_export(spark: SparkSession, path: str) -> CsvExport:
@@ -66,7 +57,7 @@ def read_csv_export(spark: SparkSession, path: str) -> CsvExport:
     texts = [F.when(F.col(c) == EMPTY, "").otherwise(F.col(c)) for c in cells]
     sorted_names = F.sort_array("cells") == F.array(*map(F.lit, sorted(names)))
     is_header = F.coalesce(F.get("cells", F.lit(0)).isin(names) & sorted_names, F.lit(False))
-    # Stored with each line, so that the few headers are read without the other lines.
+    # Stored with each line, so that the few headers are read without most other lines.
     rows = stored(
         spark.read.options(**FORMAT)
         .schema(schema)
@@ -92,12 +83,17 @@ def read_csv_export(spark: SparkSession, path: str) -> CsvExport:
         .when(F.col(f"at_{names[0]}").isNull(), "header")
         .when(F.greatest(*unread), "value")
     )
-    return CsvExport(
+    checked = (
         rows.filter("not is_header")
         .join(F.broadcast(headers), "file", "left")
         .select("*", *typed)
         .withColumn("reason", reason)
     )
+    line = F.coalesce("line", F.array_join("cells", ",", ""))
+    return CsvExport(
+        checked.filter("reason is null").select(*names),
+        checked.filter("reason is not null").select("file", "reason", line.alias("line")),
+    )
 
 
 def load_csv_export(spark: SparkSession, path: str, register_dir: str) -> DataFrame:
@@ -105,14 +101,8 @@ def load_csv_export(spark: SparkSession, path: str, register_dir: str) -> DataFr
 
     Writes ``residency_episodes`` and ``misfit_lines`` there as new tables; an existing
     register is not replaced. Returns the episodes.
-
-    Writing the episodes also tells the first and the last file with a misfit, so that
-    only the files between them are read again, and none if every line fits.
     """
-    lines = read_csv_export(spark, path).lines
-    with_misfit, found = F.when(F.col("reason").isNotNull(), F.col("file")), Observation()
-    observed = lines.observe(found, F.min(with_misfit).alias("first"), F.max(with_misfit).alias("last"))
-    CsvExport(observed).episodes.write.parquet(table_path(register_dir, "residency_episodes"))
-    again = lines.filter(F.col("file").between(found.get["first"], found.get["last"]))
-    CsvExport(again).misfits.write.parquet(table_path(register_dir, "misfit_lines"))
+    export = read_csv_export(spark, path)
+    export.misfits.write.parquet(table_path(register_dir, "misfit_lines"))
+    export.episodes.write.parquet(table_path(register_dir, "residency_episodes"))
     return spark.read.schema(EPISODE_EXPORT_SCHEMA).parquet(table_path(register_dir, "residency_episodes"))
